@@ -44,12 +44,15 @@ def utc_timestamp(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     An explicit ``+0000`` offset is appended before parsing, so the session time
     zone never shifts the instant.
     """
-    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+    well_formed = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
+    return F.when(well_formed, parsed)
 
 
 def utc_date(text: Column, pattern: str = "yyyy-MM-dd") -> Column:
-    """Parse a calendar date; NULL for impossible dates such as ``0000-00-00``."""
-    return F.try_to_date(text, F.lit(pattern))
+    """Parse a ``yyyy-MM-dd`` calendar date; NULL for other text and impossible dates
+    such as ``0000-00-00``."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, pattern))
 
 
 def millis_of_timestamp(ts: Column) -> Column:
