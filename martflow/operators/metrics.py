@@ -105,3 +105,24 @@ def approx_distinct_by(df: DataFrame, keys: list[str], target: str, name: str, r
 def amount_sum(col: str = "final_detail_amount") -> Column:
     """Exact decimal sum, NULLs ignored, 0 when nothing is summed."""
     return F.coalesce(F.sum(F.col(col).cast(AMOUNT)), F.lit(0).cast(AMOUNT)).cast(AMOUNT)
+
+
+def amount_by_hour(wide: DataFrame, time_col: str = "create_time") -> DataFrame:
+    """Paid amount per ``dt`` and two-digit UTC hour of ``time_col``."""
+    from martflow.functions import timeparts as T
+
+    return wide.groupBy("dt", T.hour_of_timestamp(F.col(time_col)).alias("hr")).agg(
+        amount_sum().alias("order_amount")
+    )
+
+
+def sliding_counts(headers: DataFrame, time_col: str, length: str, slide: str) -> DataFrame:
+    """Orders and paid totals per sliding window ``[start, start + length)``, starts aligned to
+    multiples of ``slide`` since the epoch; each order lands in ``length / slide`` windows."""
+    windows = headers.groupBy(F.window(F.col(time_col), length, slide).alias("w")).agg(
+        F.count_distinct("id").alias("orders"),
+        amount_sum("final_total_amount").alias("amount"),
+    )
+    return windows.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "amount"
+    )
