@@ -10,13 +10,14 @@ from martflow.operators import search as Q
 from martflow.plans import logs, settings as S, warehouse as W
 
 AMOUNT = M.AMOUNT
-_ZERO_AMOUNT = F.lit(0).cast(AMOUNT)
+def _zero_amount():
+    return F.lit(0).cast(AMOUNT)
 
 
 def order_amount_daily(spark: SparkSession, base_dir: str, span: tuple[str, str] = S.REPORT_SPAN) -> DataFrame:
     """Paid amount per day from the allocated line amounts; every span date gets a row."""
     daily = W.order_wide_facts(spark, base_dir).groupBy("dt").agg(M.amount_sum().alias("order_amount"))
-    return M.fill_span(daily, span, {"order_amount": _ZERO_AMOUNT})
+    return M.fill_span(daily, span, {"order_amount": _zero_amount()})
 
 
 def order_amount_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def order_amount_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_amount_hour_vs_yesterday(
     spark: SparkSession, base_dir: str, span: tuple[str, str] = S.REPORT_SPAN
 ) -> DataFrame:
-    return M.hour_vs_yesterday(order_amount_hourly(spark, base_dir), "order_amount", span, _ZERO_AMOUNT)
+    return M.hour_vs_yesterday(order_amount_hourly(spark, base_dir), "order_amount", span, _zero_amount())
 
 
 def daily_summary(spark: SparkSession, base_dir: str, span: tuple[str, str] = S.REPORT_SPAN) -> DataFrame:
@@ -45,7 +46,7 @@ def daily_summary(spark: SparkSession, base_dir: str, span: tuple[str, str] = S.
             "dt",
             F.lit(key).alias("id"),
             F.lit(label).alias("name"),
-            F.coalesce(F.col("_v").cast(AMOUNT), _ZERO_AMOUNT).alias("value"),
+            F.coalesce(F.col("_v").cast(AMOUNT), _zero_amount()).alias("value"),
         )
         out = rows if out is None else out.unionByName(rows)
     return out
@@ -135,7 +136,7 @@ def new_buyers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return h.groupBy(F.col("create_date").alias("dt")).agg(
         F.count(F.when(first, F.lit(1))).alias("new_buyers"),
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum(F.when(first, F.col("final_total_amount"))), _ZERO_AMOUNT).cast(AMOUNT).alias(
+        F.coalesce(F.sum(F.when(first, F.col("final_total_amount"))), _zero_amount()).cast(AMOUNT).alias(
             "first_order_amount"
         ),
     )
