@@ -80,6 +80,19 @@ def user_dimension(spark: SparkSession, base_dir: str, as_of: str = S.AGE_AS_OF)
     return D.user(trade_changes(spark, base_dir), as_of)
 
 
+def user_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User changes quarantined for a missing id or a missing or impossible birthday."""
+    return D.user_rejects(trade_changes(spark, base_dir)).select("msg_partition", "msg_offset", "pos", "id", "birthday")
+
+
+def order_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order-line changes kept out of the line fact: no integer ids, no valid time, or a negative value."""
+    lines = O.line_rows(trade_changes(spark, base_dir))
+    return lines.where(~F.col("valid")).select(
+        "msg_partition", "msg_offset", "pos", "id", "order_id", "sku_id", "order_price", "sku_num", "create_time"
+    )
+
+
 # ---- order facts ---------------------------------------------------------------------
 
 

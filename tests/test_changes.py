@@ -89,3 +89,22 @@ def test_age_bands_and_gender_labels(spark):
     assert rows[1] == (D.AGE_LOW, D.GENDER_MALE)
     assert rows[2] == (D.AGE_MID, D.GENDER_FEMALE)
     assert rows[3][0] == D.AGE_HIGH
+
+
+def test_line_validation_rejects_bad_lines(spark):
+    from martflow.operators import orders as O
+
+    line = {"id": 1, "order_id": 1, "sku_id": 1, "order_price": 1.5, "sku_num": 2, "create_time": "2025-11-01 00:00:00"}
+    decoded = _feed(
+        spark,
+        [
+            (0, 1, _maxwell("order_detail", "insert", line)),
+            (0, 2, _maxwell("order_detail", "insert", {**line, "id": 2, "order_price": -1})),
+            (0, 3, _maxwell("order_detail", "insert", {**line, "id": 3, "create_time": "2025-13-01 00:00:00"})),
+            (0, 4, _maxwell("order_detail", "insert", {**line, "id": "4.5"})),
+            (0, 5, _maxwell("order_detail", "insert", {**line, "id": "5", "sku_num": "3"})),
+        ],
+        tables.TRADE_FEED,
+    )
+    valid = {r["msg_offset"]: r["valid"] for r in O.line_rows(cdc.maxwell_changes(decoded)).collect()}
+    assert valid == {1: True, 2: False, 3: False, 4: False, 5: True}
