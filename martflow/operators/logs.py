@@ -84,31 +84,26 @@ def start_logs(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull() & (F.col("kind") == F.lit(START)))
 
 
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One message per broker position: copies of a (partition, offset) count once.
+
+    Deduplicating the raw records before decoding means each payload is parsed
+    once, after the shuffle, by as many tasks as there are shuffle partitions.
+    """
+    return messages.dropDuplicates(["msg_partition", "msg_offset"])
+
+
 def archive_rows(decoded: DataFrame) -> DataFrame:
-    """One archive row per valid message; copies of a (partition, offset) count once."""
-    return (
-        valid_logs(decoded)
-        .select(
-            "msg_partition",
-            "msg_offset",
-            "kind",
-            "mid",
-            "uid",
-            "ts",
-            "dt",
-            "hr",
-            F.col("payload").alias("line"),
-        )
-        .dropDuplicates(["msg_partition", "msg_offset"])
+    """The archive columns of valid lines; decode ``distinct_messages`` to count copies once."""
+    return valid_logs(decoded).select(
+        "msg_partition", "msg_offset", "kind", "mid", "uid", "ts", "dt", "hr", F.col("payload").alias("line")
     )
 
 
 def reject_rows(decoded: DataFrame) -> DataFrame:
     """One quarantine row per invalid message, with the first reason that applies."""
-    return (
-        decoded.where(F.col("reason").isNotNull())
-        .select("msg_partition", "msg_offset", "reason", F.col("payload").alias("line"))
-        .dropDuplicates(["msg_partition", "msg_offset"])
+    return decoded.where(F.col("reason").isNotNull()).select(
+        "msg_partition", "msg_offset", "reason", F.col("payload").alias("line")
     )
 
 

@@ -17,12 +17,14 @@ def decoded_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def app_log_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid log lines, one per broker position, classified as start or event logs."""
-    return L.archive_rows(decoded_logs(spark, base_dir))
+    messages = L.distinct_messages(tables.read_messages(spark, base_dir, tables.APP_LOGS))
+    return L.archive_rows(L.decode_logs(messages))
 
 
 def log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that cannot be decoded, with the reason, so nothing is lost silently."""
-    return L.reject_rows(decoded_logs(spark, base_dir))
+    messages = L.distinct_messages(tables.read_messages(spark, base_dir, tables.APP_LOGS))
+    return L.reject_rows(L.decode_logs(messages))
 
 
 def daily_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:

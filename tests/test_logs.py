@@ -90,7 +90,7 @@ def test_decoding_rules_on_built_lines(spark):
 def test_copies_count_once(spark):
     text = '{"common":{"mid":"m1"},"start":{},"ts":1762000000000}'
     msgs = _messages(spark, [(0, 1, text), (0, 1, text), (1, 1, text)])
-    archive = L.archive_rows(L.decode_logs(msgs))
+    archive = L.archive_rows(L.decode_logs(L.distinct_messages(msgs)))
     assert archive.count() == 2
     devices = L.daily_devices(L.decode_logs(msgs)).collect()
     assert len(devices) == 1 and devices[0]["ts"] == 1762000000000
