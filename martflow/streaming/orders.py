@@ -51,17 +51,60 @@ def routed_changes(maxwell: list[DataFrame], canal: list[DataFrame]) -> DataFram
 # ---- dimension change log -------------------------------------------------------------
 
 
+# Tables whose dimension keeps only each key's latest usable change; the parent tables
+# whose names SKUs copy as of each SKU change keep their whole (small) history.
+COMPACTED_TABLES = ["base_province", "sku_info", "user_info"]
+_LOG_COLUMNS = [c for c in cdc.ROUTED_COLUMNS if c != "data"] + ["data_json"]
+
+
+def compact_changes(log: DataFrame) -> DataFrame:
+    """The dimension change log reduced to what the dimension builders can still use.
+
+    For a compacted table only each key's latest change by position survives,
+    among the changes its builder accepts (an integer id; for users also a
+    valid birthday), so every dimension built from the result equals the one
+    built from the whole log.  The size of the result follows the dimensions,
+    not the number of changes ever made.
+    """
+    data = J.parse("data_json")
+    key = J.integer(data, "$.id")
+    usable = key.isNotNull() & (
+        (F.col("table") != F.lit("user_info")) | T.utc_date(J.text(data, "$.birthday")).isNotNull()
+    )
+    compacted = log.where(F.col("table").isin(COMPACTED_TABLES)).where(usable).withColumn("_key", key)
+    latest = compacted.groupBy("table", "_key").agg(
+        F.max(F.struct("msg_partition", "msg_offset", "pos", *[c for c in _LOG_COLUMNS if c not in (
+            "table", "msg_partition", "msg_offset", "pos")])).alias("_last")
+    )
+    kept = latest.select("table", "_last.*").select(*_LOG_COLUMNS)
+    return kept.unionByName(log.where(~F.col("table").isin(COMPACTED_TABLES)).select(*_LOG_COLUMNS))
+
+
 def log_dimension_changes(changes: DataFrame, log_dir: str, checkpoint: str) -> None:
-    """Append the routed changes of the dimension tables to a change log (file sink)."""
+    """Keep a compacted change log of the dimension tables, one served version per micro-batch.
+
+    Version ``N`` is version ``N-1`` plus the batch's changes, compacted; a
+    retried batch rewrites the same version.  Enrichment reads the newest
+    version, so its cost per micro-batch follows the size of the dimensions.
+    """
     rows = changes.where(F.col("table").isin(DIMENSION_TABLES)).select(
         *[c for c in cdc.ROUTED_COLUMNS if c != "data"], J.to_text(F.col("data")).alias("data_json")
     )
-    sinks.run_until_consumed(rows.writeStream.format("parquet").option("path", log_dir), checkpoint)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        previous = sinks.read_served(batch.sparkSession, log_dir, before=batch_id)
+        merged = batch if previous is None else previous.select(*_LOG_COLUMNS).unionByName(batch)
+        compact_changes(merged).write.mode("overwrite").parquet(f"{log_dir}/version={batch_id}")
+
+    sinks.run_until_consumed(rows.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_dimension_changes(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The change log as routed change rows, ready for the dimension builders."""
-    log = spark.read.parquet(log_dir)
+    """The newest compacted change log as routed change rows, ready for the dimension builders."""
+    log = sinks.read_served(spark, log_dir)
+    if log is None:
+        schema = "source string, msg_partition int, msg_offset long, pos int, table string, type string, ts long, data_json string"
+        log = spark.createDataFrame([], schema)
     return log.select(*[c for c in cdc.ROUTED_COLUMNS if c != "data"], J.parse("data_json").alias("data")).select(
         *cdc.ROUTED_COLUMNS
     )
