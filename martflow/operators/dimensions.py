@@ -187,3 +187,37 @@ def sku(changes: DataFrame) -> DataFrame:
         "category3_name",
         "spu_name",
     )
+
+
+def sku_parent_renames(skus: DataFrame, trademarks: DataFrame, categories: DataFrame, spus: DataFrame) -> DataFrame:
+    """SKUs whose copied brand, leaf-category or SPU name differs from the parent's current name.
+
+    The SKU dimension copies parent names when the SKU itself changes, so a later
+    parent rename leaves the SKU stale until its next change.  This audit lists each
+    such (SKU, parent) pair; a copied NULL against a named parent counts as stale.
+    Parents without a dimension row are reported by the missing-key audit instead.
+    Each parent dimension joins on its own key; it is as small as the parent table,
+    so the join can broadcast it once AQE has measured it.
+    """
+
+    def stale(parent: str, key_col: str, copied_col: str, current: DataFrame, name_col: str) -> DataFrame:
+        names = current.select(F.col("id").alias(key_col), F.col(name_col).alias("current_name"))
+        return (
+            skus.where(F.col(key_col).isNotNull())
+            .select(F.col("id").alias("sku_id"), key_col, F.col(copied_col).alias("copied_name"))
+            .join(names, key_col, "inner")
+            .where(~F.col("copied_name").eqNullSafe(F.col("current_name")))
+            .select(
+                "sku_id",
+                F.lit(parent).alias("parent"),
+                F.col(key_col).alias("parent_id"),
+                "copied_name",
+                "current_name",
+            )
+        )
+
+    return (
+        stale("trademark", "tm_id", "tm_name", trademarks, "tm_name")
+        .unionByName(stale("category3", "category3_id", "category3_name", categories, "name"))
+        .unionByName(stale("spu", "spu_id", "spu_name", spus, "spu_name"))
+    )

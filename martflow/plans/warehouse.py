@@ -76,6 +76,12 @@ def sku_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.sku(catalogue_changes(spark, base_dir))
 
 
+def sku_parent_renames(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKUs still carrying a brand, category or SPU name that the parent has since changed."""
+    changes = catalogue_changes(spark, base_dir)
+    return D.sku_parent_renames(D.sku(changes), D.trademark(changes), D.category3(changes), D.spu(changes))
+
+
 def user_dimension(spark: SparkSession, base_dir: str, as_of: str = S.AGE_AS_OF) -> DataFrame:
     return D.user(trade_changes(spark, base_dir), as_of)
 

@@ -108,3 +108,48 @@ def test_line_validation_rejects_bad_lines(spark):
     )
     valid = {r["msg_offset"]: r["valid"] for r in O.line_rows(cdc.maxwell_changes(decoded)).collect()}
     assert valid == {1: True, 2: False, 3: False, 4: False, 5: True}
+
+
+def _maxwell_at(table: str, ts: int, data) -> str:
+    return json.dumps({"database": "shop", "table": table, "type": "update", "ts": ts, "data": data})
+
+
+def test_sku_parent_renames_lists_stale_copies(spark):
+    # made-up catalogue changes: brand 7 is renamed after SKU 1 was written and before SKU 2
+    sku = {"spu_id": 3, "price": "1.00", "sku_name": "s", "tm_id": 7, "category3_id": 5, "create_time": "2025-11-01 00:00:00"}
+    decoded = _feed(
+        spark,
+        [
+            (0, 1, _maxwell_at("base_trademark", 10, {"tm_id": 7, "tm_name": "old"})),
+            (0, 2, _maxwell_at("base_category3", 10, {"id": 5, "name": "cat"})),
+            (0, 3, _maxwell_at("sku_info", 20, {**sku, "id": 1})),
+            (0, 4, _maxwell_at("base_trademark", 30, {"tm_id": 7, "tm_name": "new"})),
+            (0, 5, _maxwell_at("sku_info", 40, {**sku, "id": 2})),
+            (0, 6, _maxwell_at("spu_info", 50, {"id": 3, "spu_name": "late spu"})),
+            (0, 7, _maxwell_at("sku_info", 60, {**sku, "id": 4, "tm_id": 99, "spu_id": None})),
+        ],
+        tables.CATALOGUE_FEED,
+    )
+    changes = cdc.maxwell_changes(decoded)
+    got = sorted(
+        tuple(r)
+        for r in D.sku_parent_renames(D.sku(changes), D.trademark(changes), D.category3(changes), D.spu(changes)).collect()
+    )
+    # brute force over the dimension rows: compare each copied name with the parent's current one
+    skus = {r["id"]: r for r in D.sku(changes).collect()}
+    current = {
+        "trademark": {r["id"]: r["tm_name"] for r in D.trademark(changes).collect()},
+        "category3": {r["id"]: r["name"] for r in D.category3(changes).collect()},
+        "spu": {r["id"]: r["spu_name"] for r in D.spu(changes).collect()},
+    }
+    cols = {"trademark": ("tm_id", "tm_name"), "category3": ("category3_id", "category3_name"), "spu": ("spu_id", "spu_name")}
+    want = sorted(
+        (sid, parent, s[key], s[name], current[parent][s[key]])
+        for sid, s in skus.items()
+        for parent, (key, name) in cols.items()
+        if s[key] in current[parent] and s[name] != current[parent][s[key]]
+    )
+    assert got == want
+    assert ("trademark", 1) in {(p, sid) for sid, p, *_ in got}
+    assert ("trademark", 2) not in {(p, sid) for sid, p, *_ in got}
+    assert {sid for sid, p, *_ in got if p == "spu"} == {1, 2}
