@@ -206,6 +206,33 @@ def header_facts(enriched: DataFrame) -> DataFrame:
     ).select(*HEADER_FACT_COLUMNS, *[c for c in enriched.columns if c.startswith("first_")])
 
 
+def order_documents(facts: DataFrame) -> DataFrame:
+    """One JSON document per order id, keyed by the order's creation day.
+
+    The document holds every header-fact column, times as UTC text and amounts as
+    exact decimals, so a document store or search index can take it as is.  It is a
+    projection of the header fact: no shuffle beyond the fact's own.
+    """
+    return facts.select(
+        "create_date",
+        F.col("id").alias("order_id"),
+        F.to_json(
+            F.struct(*HEADER_FACT_COLUMNS),
+            {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd", "timeZone": "UTC"},
+        ).alias("doc"),
+    )
+
+
+def write_order_documents(docs: DataFrame, out_dir: str) -> None:
+    """Write documents partitioned by ``create_date``, replacing only the days present."""
+    (
+        docs.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("create_date")
+        .parquet(out_dir)
+    )
+
+
 def line_states(lines: DataFrame) -> DataFrame:
     """One row per line id from its latest valid change."""
     valid = lines.where(F.col("valid"))

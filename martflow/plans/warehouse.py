@@ -123,6 +123,11 @@ def order_header_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _header_facts_with_firsts(spark, base_dir).select(*O.HEADER_FACT_COLUMNS)
 
 
+def order_documents_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-day order documents: the enriched header of each order as one JSON document."""
+    return O.order_documents(order_header_facts(spark, base_dir))
+
+
 def order_line_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest valid state per order line, enriched with its SKU's attributes."""
     lines = O.line_states(O.line_rows(trade_changes(spark, base_dir)))
