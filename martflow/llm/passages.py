@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.llm.storage import stored
 from martflow.llm.words import runs, slices, words_of
 
 WINDOW = 50
@@ -119,23 +120,25 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    anchors = texts.where("id is not null").mapInArrow(_anchors(window), f"anchor long, id {kind}")
-    repeated = anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    known = texts.where("id is not null")  # the same in every join, so that the texts are shuffled once
+    anchors = known.mapInArrow(_anchors(window), f"anchor long, id {kind}")
+    repeated = stored(anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
     held = anchors.join(repeated, "anchor")
 
     def windows(of: DataFrame) -> DataFrame:
         own = of.groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-        return texts.join(own.hint("shuffle_hash"), "id").select("id", "text", "anchors").mapInArrow(_windows(window), f"hash long, id {kind}, start int")
+        return known.join(own.hint("shuffle_hash"), "id").select("id", "text", "anchors").mapInArrow(_windows(window), f"hash long, id {kind}, start int")
 
     earliest = windows(held.where("id < last")).groupBy("hash").agg(F.min("id").alias("first"))
-    later = windows(held.where("id > first")).join(earliest, "hash").where("id > first")
+    # A changed key makes Spark deal both sides out for the join; it can split only such sides
+    # where many documents ask for one window.
+    earliest = earliest.select(F.bitwise_not("hash").alias("key"), "first")
+    later = windows(held.where("id > first")).withColumn("key", F.bitwise_not("hash")).join(earliest, "key").where("id > first")
     starts = later.groupBy("id").agg(F.collect_set("start").alias("starts"))
-    return (
-        texts.join(starts.hint("shuffle_hash"), "id", "left")
-        .select("id", "text", "starts")
-        .mapInArrow(_without(window), f"id {kind}, n_words long, n_removed long, kept string")
-        .withColumnRenamed("id", id_col)
-    )
+    found = known.join(starts.hint("shuffle_hash"), "id", "left").select("id", "text", "starts")
+    unknown = texts.where("id is null").withColumn("starts", F.lit(None).cast("array<int>"))
+    kept = [df.mapInArrow(_without(window), f"id {kind}, n_words long, n_removed long, kept string") for df in (found, unknown)]
+    return kept[0].union(kept[1]).withColumnRenamed("id", id_col)
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

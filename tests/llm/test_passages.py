@@ -35,5 +35,11 @@ def test_equals_plain_search(spark, window):
     assert found == _plain(texts, window)
 
 
+def test_no_id_keeps_all_words(spark):
+    docs = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (None, None)], "doc_id long, text string")
+    found = without_repeated_passages(docs, 4).collect()
+    assert sorted((r.n_words, r.n_removed) for r in found) == [(0, 0), (6, 0), (6, 0)]
+
+
 def test_empty_table(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
