@@ -173,6 +173,6 @@ def document_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Identifiers of all documents: counts and digest of those written openly, and all spans."""
     found = identifiers(spark.read.parquet(f"{base_dir}/documents.parquet"))
     openly = F.filter("spans", lambda s: ~s.disguised)
-    counts = [F.size(F.filter(openly, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}' and not s.disguised)) as long) as n_{k}") for k in KINDS]
     hidden = F.size(F.filter("spans", lambda s: s.disguised)).cast("long")
     return found.select("doc_id", *counts, F.sha2(_joined(openly), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"), hidden.alias("n_disguised"))

@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.llm.bitmap import bitmap_of, held
 from martflow.llm.words import mix, slices, words_of
 
 MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 7, 8))
 RUN = 13
 SHARE = 0.8
-BITMAP_BITS = 24
 
 
 def _seeds(hashes: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
@@ -47,8 +47,7 @@ def _seed_rows(run: int, bitmap: np.ndarray | None = None) -> Callable[[Iterator
                 seeds = _seeds(found.hashes, mask)
                 passed = owner[: len(seeds)] == owner[mask[-1] :]
                 if bitmap is not None:
-                    bit = seeds >> np.uint64(64 - BITMAP_BITS)
-                    passed &= (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    passed &= held(bitmap, seeds)
                 at = np.flatnonzero(passed)
                 if not len(at):
                     continue
@@ -102,12 +101,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     seeds = items.mapInArrow(_seed_rows(RUN), f"seed long, id {item_kind}, at long, near array<long>")
     item_seeds = seeds.join(words, "id").select("seed", F.col("id").alias("item"), F.col("near").alias("item_near"), "item_words")
 
-    # The bitmap has 2**BITMAP_BITS bits, however large the benchmark is.
-    place = F.shiftrightunsigned("seed", 64 - BITMAP_BITS)
-    filled = seeds.groupBy(F.shiftright(place, 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(shiftrightunsigned(seed, 40) & 7 as int))")).alias("bits")).toPandas()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
-    bitmap[filled["byte"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.uint8)
-
+    bitmap = bitmap_of(seeds, "seed")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     hits = texts.mapInArrow(_seed_rows(RUN, bitmap), f"seed long, id {kind}, at long, near array<long>").join(item_seeds, "seed")
     found = hits.drop("seed").mapInArrow(_compared(RUN), f"id {kind}, item {item_kind}, start long, same int")

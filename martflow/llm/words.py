@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 GAPS = b" \t\n\v\f\r"
 PIECE = 1 << 21
+ROWS = 1 << 16
 _ODD = 0x9E3779B97F4A7C15
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(GAPS)] = False
@@ -100,12 +101,12 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about `most` bytes of text, at least a row each, so that the
+    """The same rows in slices of about `most` bytes of text, with 1 to ROWS rows each, so that the
     arrays made for a slice stay small whatever the size of a batch."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
         at, ends = 0, np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
         while at < len(ends):
-            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
+            to = max(at + 1, int(np.searchsorted(ends[: at + ROWS], (ends[at - 1] if at else 0) + most, "right")))
             yield batch.slice(at, to - at)
             at = to
