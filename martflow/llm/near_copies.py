@@ -6,8 +6,10 @@ transpose. Only the part that can matter is computed, in blocks of shingles:
 * A document enters with its rarest shingles only. If two sets are similar enough, they share
   one of the first n - ceil(0.8 n) + 1 shingles in any common order of all shingles.
 * Documents with equal sets are one row.
-* Where three or more documents share a shingle, each is first compared with one of them.
-  Pairs that this leaves in different components are then formed, their overlaps summed over
+* Where three or more documents share a shingle, each is compared with one leader of another
+  component, the one it shares most with. Leaders are the documents with the fewest shingles of
+  their own, as an original is among its copies. This goes on while it finds links.
+  Only pairs that are left in different components are then formed, their overlaps summed over
   the blocks, and those whose overlap and sizes rule out a link discarded.
 
 All pairs that remain are compared on their whole sets.
@@ -25,11 +27,10 @@ from pyspark.sql import functions as F
 from martflow.llm.bitmap import bitmap_of, held
 from martflow.llm.components import connected
 from martflow.llm.storage import stored
-from martflow.llm.words import mix, runs, slices, words_of
+from martflow.llm.words import distinct, mix, runs, slices, words_of
 
 SHINGLE = 5
 PERCENT = 80
-COMMON = 5
 _TOP = np.uint64(1 << 47)
 
 
@@ -48,7 +49,7 @@ def _sets(batch: pa.RecordBatch, common: np.ndarray | None) -> tuple[np.ndarray,
         owner.append(short.astype(np.uint64))
     hashes, owner = np.concatenate(hashes) & ~np.uint64(0x1FFFF), np.concatenate(owner)
     late = held(common, hashes) if common is not None else np.zeros(len(hashes), bool)
-    keys = np.unique(owner << np.uint64(48) | late * _TOP | hashes >> np.uint64(17))
+    keys = distinct(owner << np.uint64(48) | late * _TOP | hashes >> np.uint64(17))
     counts = np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=len(batch))
     return keys << np.uint64(17), np.cumsum(counts) - counts, counts
 
@@ -66,21 +67,21 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 
 
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that at least COMMON texts of a stretch share."""
+    """Shingles that several texts of a stretch share; what many texts share is among them."""
     kept, size = [], 0
 
-    def counted() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(kept), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values[counts >= COMMON].view(np.int64))], ["shingle"])
+    def shared() -> pa.RecordBatch:
+        values = np.sort(np.concatenate(kept))
+        return pa.RecordBatch.from_arrays([pa.array(distinct(values[1:][values[1:] == values[:-1]]).view(np.int64))], ["shingle"])
 
     for batch in slices(batches, "text"):
         kept.append(_sets(batch, None)[0])
         size += len(kept[-1])
         if size > 1 << 22:
-            yield counted()
+            yield shared()
             kept, size = [], 0
     if kept:
-        yield counted()
+        yield shared()
 
 
 def _prefixes(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -132,10 +133,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = stored(texts.mapInArrow(_prefixes(common), "id long, n long, signature long, prefix array<long>"))
     nodes = stored(rows.where("n > 0").groupBy("signature", "n").agg(F.min("id").alias("id")))
 
-    # The first two documents of each shingle, and of the rest each with the first.
     cells = rows.select("signature", F.explode("prefix").alias("shingle"))
     blocks = stored(cells.groupBy("shingle").agg(F.min("signature").alias("a"), F.max("signature").alias("b"), F.count("*").alias("many")).where("a < b"))
-    crowded = blocks.where("many > 2").select("shingle", "a")
+    crowded = blocks.where("many > 2").select("shingle")
     some = bitmap_of(crowded, "shingle")
 
     def in_crowds(batches):
@@ -143,11 +143,16 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             own = batch.column("prefix")
             good = held(some, own.flatten().to_numpy().view(np.uint64))
             owner = np.repeat(np.arange(len(batch)), own.value_lengths().to_numpy())[good]
-            yield pa.RecordBatch.from_arrays([batch.column("signature").take(pa.array(owner)), own.flatten().filter(pa.array(good))], ["signature", "shingle"])
-
-    members = stored(rows.select("signature", "prefix").mapInArrow(in_crowds, "signature long, shingle long").distinct().join(crowded, "shingle"))
-    pairs = stored(blocks.select("a", "b").union(members.where("a < signature").select("a", "signature")).distinct())
+            lengths = own.value_lengths().to_numpy()
+            place = np.arange(len(good)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            crowds = np.bincount(owner, minlength=len(batch))
+            alone = np.round(1000 * (1 - crowds / np.maximum(lengths, 1))).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("signature").take(pa.array(owner)), own.flatten().filter(pa.array(good)), *(pa.array(x) for x in (place[good], crowds[owner], alone[owner]))],
+                ["signature", "shingle", "place", "crowds", "alone"],
+            )
 
+    members = stored(rows.select("signature", "prefix").mapInArrow(in_crowds, "signature long, shingle long, place long, crowds long, alone long").distinct().join(crowded, "shingle"))
     def linked(pairs: DataFrame) -> DataFrame:
         sizes = nodes.select("signature", "n")
         for side in ("a", "b"):
@@ -158,18 +163,36 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         both = pairs.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
         return stored(both.where(F.size(F.array_intersect("of_a", "of_b")) >= _least_overlap("n_a", "n_b")).select("a", "b"))
 
-    links = linked(pairs)
-    groups = connected(links)
-
-    # Documents that share a crowded shingle and are not yet in one component.
-    parted = members.join(groups.withColumnRenamed("node", "signature"), "signature", "left").select("shingle", "signature", F.coalesce("component", "signature").alias("group"))
-    mixed = parted.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
-    parted = stored(parted.join(mixed, "shingle").join(nodes.select("signature", "n"), "signature"))
-    left, right = (parted.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("signature", "group", "n"))) for s in "ab")
-    overlap = left.join(right, "shingle").where(F.col("group_a") < F.col("group_b")).where(F.least("n_a", "n_b") >= _least_overlap("n_a", "n_b"))
-    overlap = overlap.groupBy(F.col("signature_a").alias("a"), F.col("signature_b").alias("b"), "n_a", "n_b").count()
-    rest = F.floor(F.lit(PERCENT) * F.greatest("n_a", "n_b") / 100)  # at most so many shared ones lie behind the prefixes
-    more = stored(overlap.where(F.col("count") + rest >= _least_overlap("n_a", "n_b")).select("a", "b"))
+    def apart(groups: DataFrame | None, order: int) -> DataFrame:
+        """Members of crowded shingles whose documents are in several components, each with a leader."""
+        own = members.withColumn("group", F.col("signature"))
+        if groups is not None:
+            own = members.join(groups.withColumnRenamed("node", "signature"), "signature", "left").withColumn("group", F.coalesce("component", "signature")).drop("component")
+        place = F.shiftleft("alone", 50) + F.shiftrightunsigned(F.xxhash64("signature", F.lit(order)), 14)
+        leaders = own.groupBy("shingle").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), F.min_by("signature", place).alias("leader"), F.min_by("group", place).alias("led")
+        )
+        return stored(own.join(stored(leaders.where("low < high").drop("low", "high")), "shingle"))
+
+    pairs, links, groups, order = blocks.where("many = 2").select("a", "b").distinct(), None, None, 0
+    while True:
+        shared = apart(groups, order).where("group != led").groupBy("signature", "leader").count()
+        chosen = stored(shared.groupBy(F.col("signature").alias("a")).agg(F.max_by("leader", "count").alias("b")))
+        found = linked(chosen if links else pairs.union(chosen))
+        links = links.union(found) if links else found
+        groups = connected(links)
+        if order and found.count() * 10 <= chosen.count():
+            break
+        order += 1
+
+    # Similar sets have their first common shingle where enough of both are still to come, and
+    # share enough of the crowded shingles in front to make up for what can lie behind.
+    last = apart(groups, 0).join(nodes.select("signature", "n"), "signature")
+    left, right = (last.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("signature", "group", "n", "place", "crowds"))) for s in "ab")
+    least, behind = _least_overlap("n_a", "n_b"), F.floor(F.lit(PERCENT) * F.greatest("n_a", "n_b") / 100)
+    fits = (F.col("n_a") - F.col("place_a") >= least) & (F.col("n_b") - F.col("place_b") >= least) & (F.least("crowds_a", "crowds_b") + behind >= least)
+    more = left.join(right, (left.shingle == right.shingle) & (F.col("group_a") < F.col("group_b")) & fits)
+    more = stored(more.select(F.col("signature_a").alias("a"), F.col("signature_b").alias("b")).distinct())
     if not more.isEmpty():
         groups = connected(links.union(linked(more)))
 

@@ -43,6 +43,12 @@ _LOWERED[65:91] = _VALUES[97:123]
 _UP, _DOWN = powers(_ODD, PIECE), powers(pow(_ODD, -1, 1 << 64), PIECE)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; far faster than numpy's own search for them."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 class Words(NamedTuple):
     """hashes: of all words in order. first: for each text the index of its first word, then
     their number. starts, ends: of each word in data. texts: where each text starts in data."""
@@ -64,7 +70,7 @@ def words_of(column: pa.Array, lower: bool = False) -> Words:
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
     texts = offsets - offsets[0]
-    inside = _IS_WORD[data]
+    inside = _IS_WORD.take(data)
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -78,7 +84,7 @@ def words_of(column: pa.Array, lower: bool = False) -> Words:
         to = max(at + 1, int(np.searchsorted(ends, low + PIECE, "right")))
         own, size = starts[at:to] - low, int(ends[to - 1] - low)
         up, down = (_UP, _DOWN) if size <= PIECE else (powers(_ODD, size), _DOWN)
-        hashes[at:to] = np.add.reduceat(values[data[low : low + size]] * up[:size], own) * down[own]
+        hashes[at:to] = np.add.reduceat(values.take(data[low : low + size]) * up[:size], own) * down[own]
         at = to
     return Words(mix(hashes), np.searchsorted(starts, texts), starts, ends, data, texts)
 
