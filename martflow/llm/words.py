@@ -40,6 +40,7 @@ _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
 _VALUES[list(GAPS)] = 0
 _LOWERED = _VALUES.copy()
 _LOWERED[65:91] = _VALUES[97:123]
+_KINDS = np.array([0 if c in GAPS else 1 if c > 127 or chr(c).isalnum() else 2 for c in range(256)], np.uint8)
 _UP, _DOWN = powers(_ODD, PIECE), powers(pow(_ODD, -1, 1 << 64), PIECE)
 
 
@@ -61,8 +62,9 @@ class Words(NamedTuple):
     texts: np.ndarray
 
 
-def words_of(column: pa.Array, lower: bool = False) -> Words:
-    """The words of a string column; a null has none. `lower` ignores the case of A-Z."""
+def words_of(column: pa.Array, lower: bool = False, signs: bool = False) -> Words:
+    """The words of a string column; a null has none. `lower` ignores the case of A-Z; `signs`
+    parts letters and digits from runs of other ASCII characters, which are words of their own."""
     column = column.cast(pa.large_string()).fill_null("")
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -72,13 +74,15 @@ def words_of(column: pa.Array, lower: bool = False) -> Words:
     texts = offsets - offsets[0]
     inside = _IS_WORD.take(data)
     opens, closes = inside.copy(), inside.copy()
-    opens[1:] &= ~inside[:-1]
-    closes[:-1] &= ~inside[1:]
+    change = np.diff(_KINDS.take(data)) != 0 if signs else inside[1:] != inside[:-1]
+    opens[1:] &= change
+    closes[:-1] &= change
     cuts = texts[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
     opens[cuts], closes[cuts - 1] = inside[cuts], inside[cuts - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    values, hashes, at = _LOWERED if lower else _VALUES, np.empty(len(starts), np.uint64), 0
+    values = _LOWERED if lower else _VALUES
+    hashes, at = np.empty(len(starts), np.uint64), 0
     while at < len(starts):
         low = starts[at]
         to = max(at + 1, int(np.searchsorted(ends, low + PIECE, "right")))

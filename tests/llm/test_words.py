@@ -35,3 +35,10 @@ def test_runs_tell_sequences_apart():
         plain = [tuple(hashes[i : i + length].tolist()) for i in range(400 - length + 1)]
         assert len(found) == len(plain)
         assert len(set(zip(found, plain, strict=True))) == len(set(found)) == len(set(plain))
+
+
+def test_signs_are_words_of_their_own():
+    found = words.words_of(pa.array(["Ab!! c%d", None, "!!", "e-mail é"]), lower=True, signs=True)
+    parts = [bytes(found.data[a:b]).decode() for a, b in zip(found.starts, found.ends, strict=True)]
+    assert parts == ["Ab", "!!", "c", "%", "d", "!!", "e", "-", "mail", "é"]
+    assert np.diff(found.first).tolist() == [5, 0, 1, 4] and found.hashes[1] == found.hashes[5]
