@@ -5,7 +5,7 @@ and one for each family which licence it names. The models are trained here, on
 copies of the notices below and on paragraphs of the corpus. Scores are turned into
 probabilities on rows kept back from training. A family is named only if its probability is
 high enough and the paragraph also resembles one of the family's notices; otherwise the notice
-is reported as unknown.
+is reported as unknown, or dropped if it resembles none at all.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ COPIES = 60
 MOST_DOCUMENTS = 2_000
 LIKELY = 0.5
 ALIKE = 0.5
+FAINT = 0.2
 
 
 def _sets(texts: list[str]) -> list[set[int]]:
@@ -113,7 +114,8 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             best, at = chance.argmax(axis=1), np.arange(len(lines))
             sure = (chance[at, best] >= LIKELY) & (likeness[at, best] >= ALIKE)
             parent = parent.to_numpy()
-            yield pa.RecordBatch.from_arrays(
+            notice = pa.array(likeness.max(axis=1, initial=0) >= FAINT)
+            out = pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").take(pa.array(parent[found])),
                     pa.array((found - np.searchsorted(parent, parent[found])).astype(np.int32)),
@@ -123,6 +125,7 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 ],
                 ["id", "paragraph", "family", "probability", "likeness"],
             )
+            yield out.filter(notice)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return texts.mapInArrow(rows, f"id {kind}, paragraph int, family string, probability double, likeness double").withColumnRenamed("id", id_col)
