@@ -66,7 +66,7 @@ def resampled(docs: DataFrame, target: DataFrame, share: float, id_col: str = "d
     def rows(batches):
         for batch in slices(batches, "text"):
             owner, bucket = grams(batch.column("text"), SIZES, BITS, repeats=True)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.bincount(owner, weights[bucket], len(batch)))], ["id", "log_weight"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.bincount(owner, weights[bucket], len(batch)).astype(float))], ["id", "log_weight"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
