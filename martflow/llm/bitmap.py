@@ -14,16 +14,16 @@ BITS = 24
 
 
 def bitmap_of(rows: DataFrame, column: str) -> np.ndarray:
-    """The bitmap of a column of longs: 2**BITS bits, of which at most 2**(BITS - 3) bytes are collected."""
-    byte = F.shiftrightunsigned(column, 64 - BITS + 3).cast("int").alias("byte")
-    bit = F.expr(f"shiftleft(1, cast(shiftrightunsigned({column}, {64 - BITS}) & 7 as int))")
-    filled = rows.groupBy(byte).agg(F.bit_or(bit).cast("short").alias("bits")).toPandas()
-    out = np.zeros(1 << (BITS - 3), np.uint8)
-    out[filled["byte"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64).astype(np.uint8)
+    """The bitmap of a column of longs, as 64-bit words: at most 2**(BITS - 6) rows are collected."""
+    word = F.shiftrightunsigned(column, 64 - BITS + 6).cast("int").alias("word")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - BITS}) & 63 as int))")
+    filled = rows.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(1 << (BITS - 6), np.uint64)
+    out[filled.column("word").to_numpy()] = filled.column("bits").to_numpy().view(np.uint64)
     return out
 
 
 def held(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the hashes the bitmap holds."""
     bit = hashes >> np.uint64(64 - BITS)
-    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)

@@ -47,7 +47,7 @@ def fitted(owner: np.ndarray, bucket: np.ndarray, columns: np.ndarray, truth: np
     whose logarithm is below `least` on either side are left out.
     """
     used, place = np.unique(bucket, return_inverse=True)
-    true, every, share = np.bincount(place, truth[owner], len(used)), np.bincount(place, minlength=len(used)), np.clip(truth.mean() if len(truth) else 0.5, 1e-6, 1 - 1e-6)
+    true, every, share = np.bincount(place, truth[owner], len(used)), np.bincount(place, minlength=len(used)), np.clip(truth.mean() if len(truth) else 0, 1e-6, 1 - 1e-6)
     ratio = np.log((true + prior * share) / share) - np.log((every - true + prior * (1 - share)) / (1 - share))
     telling = np.abs(ratio) >= least
     rank, inside = np.cumsum(telling) - 1, telling[place]

@@ -83,7 +83,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
 
     The models are fitted on at most about MOST_ROWS rows of labels (id and `toxic`, 0 or 1).
     A toxic row also counts for the two finer categories if it has one of their words. Without
-    labels, all probabilities are one half and no document is toxic.
+    labels no document is toxic.
     """
     sample = labelled_sample(docs.select(id_col, text_col), labels.where("toxic is not null").select(id_col, "toxic"), id_col=id_col)
     has = lambda words: (F.col("toxic") == 1) & F.lower(text_col).rlike(rf"\b({'|'.join(words)})\b")
