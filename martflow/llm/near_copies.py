@@ -102,15 +102,13 @@ def _prefixes(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
 
 def _whole_sets(common: np.ndarray, wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (id, signature, shingles) of the texts whose signature is in the bitmap."""
+    """Rows (signature, shingles) of the texts whose key is in the bitmap."""
 
     def rows(batches):
         for batch in slices(batches, "text"):
+            batch = batch.filter(pa.array(held(wanted, batch.column("key").to_numpy().view(np.uint64))))
             shingles, first, counts = _sets(batch, common)
-            signature = _signature(shingles, first, counts)
-            chosen = held(wanted, signature.view(np.uint64)) & (counts > 0)
-            own = shingles[np.repeat(chosen, counts)]
-            yield pa.RecordBatch.from_arrays([batch.column("id").filter(pa.array(chosen)), pa.array(signature[chosen]), _lists(own, counts[chosen])], ["id", "signature", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(_signature(shingles, first, counts)), _lists(shingles, counts)], ["signature", "shingles"])
 
     return rows
 
@@ -158,8 +156,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         for side in ("a", "b"):
             pairs = pairs.join(sizes.toDF(side, f"n_{side}"), side)
         pairs = stored(pairs.where(F.least("n_a", "n_b") >= _least_overlap("n_a", "n_b")))
-        wanted = bitmap_of(pairs.select("a").union(pairs.select("b")), "a")
-        sets = texts.mapInArrow(_whole_sets(common, wanted), "id long, signature long, shingles array<long>").join(nodes, ["id", "signature"]).select("signature", "shingles")
+        # One document for each set; a few more slip through the bitmap and change nothing.
+        keys = pairs.select("a").union(pairs.select("b")).distinct().join(nodes.withColumnRenamed("signature", "a"), "a").select(F.xxhash64("id").alias("key"))
+        keyed = texts.select("text", F.xxhash64("id").alias("key"))
+        sets = keyed.mapInArrow(_whole_sets(common, bitmap_of(keys, "key")), "signature long, shingles array<long>")
         both = pairs.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
         return stored(both.where(F.size(F.array_intersect("of_a", "of_b")) >= _least_overlap("n_a", "n_b")).select("a", "b"))
 
