@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martflow.llm.linear import Model, fitted, grams, predicted
 from martflow.llm.words import slices
 
-MOST_ROWS = 20_000
+MOST_ROWS = 10_000
 FOLDS = 3
 THRESHOLD = 0.4
 # English words that tell the two kinds of toxic text apart.
