@@ -7,7 +7,7 @@ integers may be quoted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions import json as J
@@ -112,7 +112,7 @@ def _parent_changes(changes: DataFrame, table: str, key_path: str, name_path: st
     return (
         of_table(changes, table)
         .select(*_POSITION, "ts", J.integer(d, key_path).alias("key"), J.text(d, name_path).alias("name"))
-        .where(F.col("key").isNotNull())
+        .where(F.col("key").isNotNull() & F.col("ts").isNotNull())
     )
 
 
@@ -121,36 +121,13 @@ def _as_of_name(skus: DataFrame, parents: DataFrame, key_col: str, out_col: str)
     envelope ``ts`` is at or before the SKU change's ``ts``, the one with the greatest
     position, as the parent's own dimension would keep it.
 
-    An as-of join written as a union and a running ``max`` over the parent's
-    history in ``ts`` order, so no pair of rows is ever materialised.  Parent
-    rows sort before a SKU row of the same ``ts``.
+    Each parent is one row holding its few changes, so a parent with very many SKUs is a
+    plain join key that Spark can broadcast or split.
     """
-    parent_rows = parents.select(
-        F.col("key"),
-        F.col("ts"),
-        F.lit(0).alias("_kind"),
-        F.struct(F.col("msg_partition"), F.col("msg_offset"), F.col("pos"), F.col("name").alias("v")).alias("_parent"),
-        F.lit(None).cast("bigint").alias("_sku"),
-    )
-    sku_rows = skus.where(F.col(key_col).isNotNull() & F.col("ts").isNotNull()).select(
-        F.col(key_col).alias("key"),
-        F.col("ts"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast(parent_rows.schema["_parent"].dataType).alias("_parent"),
-        F.col("id").alias("_sku"),
-    )
-    w = (
-        Window.partitionBy("key")
-        .orderBy("ts", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    names = (
-        parent_rows.unionByName(sku_rows)
-        .select("_kind", "_sku", F.max("_parent").over(w).alias("_found"))
-        .where(F.col("_kind") == 1)
-        .select(F.col("_sku").alias("id"), F.col("_found.v").alias(out_col))
-    )
-    return skus.join(names, "id", "left")
+    change = F.struct("msg_partition", "msg_offset", "pos", "name", "ts")
+    history = parents.groupBy(F.col("key").alias(key_col)).agg(F.collect_list(change).alias("_changes"))
+    known = F.filter("_changes", lambda c: c.ts <= F.col("ts"))
+    return skus.join(history, key_col, "left").withColumn(out_col, F.array_max(known)["name"]).drop("_changes")
 
 
 def sku(changes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ its paid total to the cent.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -224,7 +225,19 @@ def order_documents(facts: DataFrame) -> DataFrame:
 
 
 def write_order_documents(docs: DataFrame, out_dir: str) -> None:
-    """Write documents partitioned by ``create_date``, replacing only the days present."""
+    """Write documents partitioned by ``create_date``, overwriting stored ones by order id.
+
+    Only the days present are rewritten; their other documents stay.
+    """
+    try:
+        stored = docs.sparkSession.read.schema(docs.schema).parquet(out_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        days = docs.select("create_date").distinct()
+        others = stored.join(days, "create_date", "left_semi").join(docs.select("create_date", "order_id"), ["create_date", "order_id"], "left_anti")
+        docs = docs.unionByName(others)
     (
         docs.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -345,7 +358,7 @@ def allocate_payment(wide: DataFrame) -> DataFrame:
         .withColumn("_paid_total", cents(F.col("final_total_amount")))
     )
     step = step.withColumn("_value_upto", F.sum("_value").over(upto).cast(CENTS))
-    step = step.withColumn("_closes", F.col("_value_upto") == F.col("_list_total"))
+    step = step.withColumn("_closes", F.col("_value").isNotNull() & (F.col("_value_upto") == F.col("_list_total")))
     step = step.withColumn(
         "_prop",
         F.when(

@@ -300,6 +300,8 @@ def _split_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
         return
     value_sum, share_sum, seen = state.get if state.exists else (0, 0, [])
     seen = [int(x) for x in seen]
+    state.update((value_sum, share_sum, seen))
+    state.setTimeoutDuration(STATE_LIFETIME_MS)
     batch = pd.concat(list(frames)).sort_values("order_detail_id").drop_duplicates(subset="order_detail_id")
     batch = batch[~batch["order_detail_id"].isin(seen)]
     if batch.empty:
@@ -323,8 +325,6 @@ def _split_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
         shares.append(None if share is None else (Decimal(share) / 100).quantize(Decimal("0.01")))
     batch["final_detail_amount"] = shares
     state.update((value_sum, share_sum, seen + [int(x) for x in batch["order_detail_id"]]))
-    last_ms = int(pd.Timestamp(batch["create_time"].max()).value // 1_000_000)
-    state.setTimeoutTimestamp(last_ms + STATE_LIFETIME_MS)
     yield batch[O.WIDE_COLUMNS]
 
 
@@ -343,15 +343,26 @@ JOINED_SCHEMA = WIDE_SCHEMA.replace("final_detail_amount decimal(16,2), ", "")
 PAIR_SCHEMA = JOINED_SCHEMA + ", batch_id long"
 
 
-def allocate_payments(joined: DataFrame, out_dir: str, checkpoint: str, watermark: str = "1 minute") -> DataFrame:
-    """Append the joined rows with ``final_detail_amount``; per-order sums live ten minutes."""
-    rows = joined.withWatermark("create_time", watermark)
+def allocate_payments(joined: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+    """Append the joined rows with ``final_detail_amount``.
+
+    An order's running sums are forgotten ten minutes after its last row came in, by the
+    clock: rows whose order is older than others already seen are neither late nor dropped.
+    """
+    rows = joined
     if "final_detail_amount" not in rows.columns:
         rows = rows.withColumn("final_detail_amount", F.lit(None).cast(O.MONEY))
     wide = rows.select(*O.WIDE_COLUMNS).groupBy("order_id").applyInPandasWithState(
-        _split_order, WIDE_SCHEMA, _ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _split_order, WIDE_SCHEMA, _ORDER_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
-    sinks.run_until_consumed(wide.writeStream.format("parquet").option("path", out_dir), checkpoint)
+    # Empty micro-batches that only look for expired sums would never end; the next rows drop those too.
+    conf, name = joined.sparkSession.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        sinks.run_until_consumed(wide.writeStream.format("parquet").option("path", out_dir), checkpoint)
+    finally:
+        conf.set(name, before)
     return joined.sparkSession.read.parquet(out_dir)
 
 
