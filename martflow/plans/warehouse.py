@@ -7,7 +7,9 @@ each feed once per plan; Spark reuses identical shuffles within one query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import cdc, dimensions as D, orders as O
@@ -86,17 +88,34 @@ def user_dimension(spark: SparkSession, base_dir: str, as_of: str = S.AGE_AS_OF)
     return D.user(trade_changes(spark, base_dir), as_of)
 
 
+def _rejected(spark: SparkSession, base_dir: str, rows_of: Callable[[DataFrame], DataFrame], reason: Column) -> DataFrame:
+    """Changes of the trading feeds for which ``reason`` is not null, once per position, with
+    their feed and the raw message."""
+    found, position = [], ["msg_partition", "msg_offset"]
+    for name, route in ((tables.TRADE_FEED, cdc.maxwell_changes), (tables.CANAL_FEED, cdc.canal_changes)):
+        rows = rows_of(route(decoded_feed(spark, base_dir, name))).select(*position, "pos", reason.alias("reason")).where("reason is not null")
+        messages = tables.read_messages(spark, base_dir, name).select(*position, "payload")
+        found.append(rows.join(messages, position).distinct().select(F.lit(name).alias("source"), *position, "pos", "reason", "payload"))
+    return found[0].union(found[1])
+
+
 def user_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """User changes quarantined for a missing id or a missing or impossible birthday."""
-    return D.user_rejects(trade_changes(spark, base_dir)).select("msg_partition", "msg_offset", "pos", "id", "birthday")
+    reason = F.when(F.col("id").isNull(), "no_id").when(F.col("birthday").isNull(), "bad_birthday")
+    return _rejected(spark, base_dir, D.user_rows, reason)
+
+
+def order_header_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order changes kept out of the header fact: no integer id or user id, or no valid creation time."""
+    reason = F.when(F.col("id").isNull(), "no_id").when(F.col("user_id").isNull(), "no_user").when(F.col("create_time").isNull(), "bad_create_time")
+    return _rejected(spark, base_dir, O.header_rows, reason)
 
 
 def order_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order-line changes kept out of the line fact: no integer ids, no valid time, or a negative value."""
-    lines = O.line_rows(trade_changes(spark, base_dir))
-    return lines.where(~F.col("valid")).select(
-        "msg_partition", "msg_offset", "pos", "id", "order_id", "sku_id", "order_price", "sku_num", "create_time"
-    )
+    no_id = F.col("id").isNull() | F.col("order_id").isNull() | F.col("sku_id").isNull()
+    reason = F.when(no_id, "no_id").when(F.col("create_time").isNull(), "bad_create_time").when(~F.col("valid"), "negative")
+    return _rejected(spark, base_dir, O.line_rows, reason)
 
 
 # ---- order facts ---------------------------------------------------------------------
