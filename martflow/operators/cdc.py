@@ -96,6 +96,11 @@ def ods_rows(changes: DataFrame, with_pos: bool) -> DataFrame:
     return changes.select(*cols).dropDuplicates(keys)
 
 
+def write_ods(rows: DataFrame, out_dir: str) -> None:
+    """Write router output in one folder per topic, replacing what is there."""
+    rows.write.mode("overwrite").partitionBy("topic").parquet(out_dir)
+
+
 def of_table(changes: DataFrame, table: str) -> DataFrame:
     return changes.where(F.col("table") == F.lit(table))
 

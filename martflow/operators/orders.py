@@ -146,7 +146,7 @@ def first_orders(states: DataFrame) -> DataFrame:
     )
 
 
-def flag_first_orders(states: DataFrame, buyers: DataFrame) -> DataFrame:
+def flag_first_orders(states: DataFrame, buyers: DataFrame, id_col: str = "id") -> DataFrame:
     """``if_first_order`` is ``'1'`` exactly for the order recorded as the user's first.
 
     The join is on ``user_id`` against one row per buyer, so a reseller with a
@@ -154,7 +154,7 @@ def flag_first_orders(states: DataFrame, buyers: DataFrame) -> DataFrame:
     execution splits when it is skewed.
     """
     joined = states.join(buyers.select("user_id", "first_order_id"), "user_id", "left")
-    flag = F.when(F.col("id") == F.col("first_order_id"), F.lit("1")).otherwise(F.lit("0"))
+    flag = F.when(F.col(id_col) == F.col("first_order_id"), F.lit("1")).otherwise(F.lit("0"))
     return joined.withColumn("if_first_order", flag).drop("first_order_id")
 
 
@@ -389,3 +389,9 @@ def allocate_payment(wide: DataFrame) -> DataFrame:
 
 def wide_rows(joined: DataFrame) -> DataFrame:
     return allocate_payment(joined.withColumn("final_detail_amount", F.lit(None).cast(MONEY))).select(*WIDE_COLUMNS)
+
+
+def write_order_wide(wide: DataFrame, out_dir: str) -> None:
+    """Write wide rows in one folder a day, replacing only the days present."""
+    days = wide.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    days.partitionBy("dt").parquet(out_dir)

@@ -16,13 +16,13 @@ def _zero_amount():
 
 def order_amount_daily(spark: SparkSession, base_dir: str, span: tuple[str, str] = S.REPORT_SPAN) -> DataFrame:
     """Paid amount per day from the allocated line amounts; every span date gets a row."""
-    daily = W.order_wide_facts(spark, base_dir).groupBy("dt").agg(M.amount_sum().alias("order_amount"))
+    daily = W.wide_table(spark, base_dir).groupBy("dt").agg(M.amount_sum().alias("order_amount"))
     return M.fill_span(daily, span, {"order_amount": _zero_amount()})
 
 
 def order_amount_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paid amount per day and UTC hour of the order's creation."""
-    wide = W.order_wide_facts(spark, base_dir)
+    wide = W.wide_table(spark, base_dir)
     return M.amount_by_hour(wide)
 
 
@@ -63,19 +63,19 @@ def _volume(wide: DataFrame, keys: list[str], extra: list | None = None) -> Data
 
 def sales_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units, orders and paid amount per day and province name, for the map view."""
-    return _volume(W.order_wide_facts(spark, base_dir), ["dt", "province_name"])
+    return _volume(W.wide_table(spark, base_dir), ["dt", "province_name"])
 
 
 def sales_by_brand_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units, orders and paid amount per day and brand id."""
-    out = _volume(W.order_wide_facts(spark, base_dir), ["dt", "tm_id"], [F.min("tm_name").alias("tm_name")])
+    out = _volume(W.wide_table(spark, base_dir), ["dt", "tm_id"], [F.min("tm_name").alias("tm_name")])
     return out.select("dt", "tm_id", "tm_name", "units", "orders", "amount")
 
 
 def sales_by_category3_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units, orders and paid amount per day and leaf category id."""
     out = _volume(
-        W.order_wide_facts(spark, base_dir), ["dt", "category3_id"], [F.min("category3_name").alias("category3_name")]
+        W.wide_table(spark, base_dir), ["dt", "category3_id"], [F.min("category3_name").alias("category3_name")]
     )
     return out.select("dt", "category3_id", "category3_name", "units", "orders", "amount")
 
@@ -83,7 +83,7 @@ def sales_by_category3_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def demographic_sales_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, units and paid amount per day, buyer age band and gender."""
     return (
-        W.order_wide_facts(spark, base_dir)
+        W.wide_table(spark, base_dir)
         .groupBy("dt", "user_age_group", "user_gender")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -100,7 +100,7 @@ def top_skus_daily(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     (day, SKU); the rank filter plans as a per-partition group limit.
     """
     per_sku = (
-        W.order_wide_facts(spark, base_dir)
+        W.wide_table(spark, base_dir)
         .where(F.col("sku_id").isNotNull())
         .groupBy("dt", "sku_id")
         .agg(M.amount_sum().alias("amount"), F.sum("sku_num").cast("bigint").alias("units"))
@@ -111,7 +111,7 @@ def top_skus_daily(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
 
 
 def _breakdown(spark: SparkSession, base_dir: str, column: str, keyword: str) -> DataFrame:
-    wide = W.order_wide_facts(spark, base_dir)
+    wide = W.wide_table(spark, base_dir)
     hits = wide.where(Q.matches(F.col("sku_name"), keyword))
     counts = hits.groupBy("dt", F.col(column).alias("name")).agg(F.count(F.lit(1)).alias("value"))
     day_total = F.sum("value").over(Window.partitionBy("dt"))
@@ -157,7 +157,7 @@ def order_count_sliding_window(
 
 
 def _sale_matches(spark: SparkSession, base_dir: str, keyword: str) -> DataFrame:
-    return W.order_wide_facts(spark, base_dir).where(Q.matches(F.col("sku_name"), keyword))
+    return W.wide_table(spark, base_dir).where(Q.matches(F.col("sku_name"), keyword))
 
 
 def sale_detail_page(
@@ -199,7 +199,7 @@ def sale_detail_total(
     spark: SparkSession, base_dir: str, keyword: str = S.SALE_DETAIL_KEYWORD, span: tuple[str, str] = S.REPORT_SPAN
 ) -> DataFrame:
     """Matching order lines per day; every span date and every other wide-table date gets a row."""
-    wide = W.order_wide_facts(spark, base_dir)
+    wide = W.wide_table(spark, base_dir)
     hit = Q.matches(F.col("sku_name"), keyword)
     daily = wide.groupBy("dt").agg(F.count(F.when(hit, F.lit(1))).alias("total"))
     return M.fill_span(daily, span, {"total": F.lit(0).cast("bigint")})

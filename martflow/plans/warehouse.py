@@ -1,8 +1,8 @@
 """Batch jobs over the change feeds: routers, dimensions, order facts and the wide table.
 
 Each public function takes ``(spark, base_dir)``, where ``base_dir`` holds the
-raw message tables, and returns a DataFrame.  The building blocks below decode
-each feed once per plan; Spark reuses identical shuffles within one query.
+raw message tables, and returns a DataFrame.  Each message is parsed once: the
+routed changes are stored per table, and every job reads only the tables it needs.
 """
 
 from __future__ import annotations
@@ -14,23 +14,30 @@ from pyspark.sql import functions as F
 
 from martflow.operators import cdc, dimensions as D, orders as O
 from martflow.plans import settings as S
-from martflow.sources import tables
+from martflow.sources import storage, tables
 
 
 def decoded_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return cdc.decode_envelopes(tables.read_messages(spark, base_dir, name), name)
 
 
-def catalogue_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Routed catalogue changes (Maxwell rule)."""
-    return cdc.maxwell_changes(decoded_feed(spark, base_dir, tables.CATALOGUE_FEED))
+def routed_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routed changes of all feeds, stored in one folder per feed and table."""
 
+    def build() -> DataFrame:
+        maxwell = [cdc.maxwell_changes(decoded_feed(spark, base_dir, n)) for n in tables.MAXWELL_FEEDS]
+        return maxwell[0].union(maxwell[1]).unionByName(cdc.canal_changes(decoded_feed(spark, base_dir, tables.CANAL_FEED)))
 
-def trade_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Routed trading-table changes of both shop databases: Maxwell and Canal feeds."""
-    maxwell = cdc.maxwell_changes(decoded_feed(spark, base_dir, tables.TRADE_FEED))
-    canal = cdc.canal_changes(decoded_feed(spark, base_dir, tables.CANAL_FEED))
-    return maxwell.unionByName(canal)
+    return storage.derived(spark, base_dir, "changes", [*tables.MAXWELL_FEEDS, tables.CANAL_FEED], build, ["source", "table"])
+
+
+def _catalogue(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("source") == tables.CATALOGUE_FEED)
+
+
+def _trade(changes: DataFrame) -> DataFrame:
+    """Changes of the trading tables of both shop databases."""
+    return changes.where(F.col("source") != tables.CATALOGUE_FEED)
 
 
 # ---- routers and rejects -------------------------------------------------------------
@@ -59,33 +66,33 @@ def change_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def province_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.province(catalogue_changes(spark, base_dir))
+    return D.province(_catalogue(routed_changes(spark, base_dir)))
 
 
 def trademark_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.trademark(catalogue_changes(spark, base_dir))
+    return D.trademark(_catalogue(routed_changes(spark, base_dir)))
 
 
 def category3_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.category3(catalogue_changes(spark, base_dir))
+    return D.category3(_catalogue(routed_changes(spark, base_dir)))
 
 
 def spu_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.spu(catalogue_changes(spark, base_dir))
+    return D.spu(_catalogue(routed_changes(spark, base_dir)))
 
 
 def sku_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.sku(catalogue_changes(spark, base_dir))
+    return D.sku(_catalogue(routed_changes(spark, base_dir)))
 
 
 def sku_parent_renames(spark: SparkSession, base_dir: str) -> DataFrame:
     """SKUs still carrying a brand, category or SPU name that the parent has since changed."""
-    changes = catalogue_changes(spark, base_dir)
+    changes = _catalogue(routed_changes(spark, base_dir))
     return D.sku_parent_renames(D.sku(changes), D.trademark(changes), D.category3(changes), D.spu(changes))
 
 
 def user_dimension(spark: SparkSession, base_dir: str, as_of: str = S.AGE_AS_OF) -> DataFrame:
-    return D.user(trade_changes(spark, base_dir), as_of)
+    return D.user(_trade(routed_changes(spark, base_dir)), as_of)
 
 
 def _rejected(spark: SparkSession, base_dir: str, rows_of: Callable[[DataFrame], DataFrame], reason: Column) -> DataFrame:
@@ -121,25 +128,29 @@ def order_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- order facts ---------------------------------------------------------------------
 
 
-def header_states(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.header_states(O.header_rows(trade_changes(spark, base_dir)))
+def _header_states(changes: DataFrame) -> DataFrame:
+    return O.header_states(O.header_rows(_trade(changes)))
 
 
-def buyer_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per buyer with the id of their first order."""
-    return O.first_orders(header_states(spark, base_dir))
+def _headers(changes: DataFrame, as_of: str = S.AGE_AS_OF) -> DataFrame:
+    """The header fact, with the values of each order's earliest change as ``first_*``."""
+    states = _header_states(changes)
+    flagged = O.flag_first_orders(states, O.first_orders(states))
+    return O.header_facts(O.enrich_headers(flagged, D.province(_catalogue(changes)), D.user(_trade(changes), as_of)))
 
 
-def _header_facts_with_firsts(spark: SparkSession, base_dir: str, as_of: str = S.AGE_AS_OF) -> DataFrame:
-    states = header_states(spark, base_dir)
-    flagged = O.flag_first_orders(states, O.first_orders(states))
-    enriched = O.enrich_headers(flagged, province_dimension(spark, base_dir), user_dimension(spark, base_dir, as_of))
-    return O.header_facts(enriched)
+def _lines(changes: DataFrame) -> DataFrame:
+    return O.enrich_lines(O.line_states(O.line_rows(_trade(changes))), D.sku(_catalogue(changes)))
+
+
+def buyer_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per buyer with the id of their first order."""
+    return O.first_orders(_header_states(routed_changes(spark, base_dir)))
 
 
 def order_header_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest state per order with first-order flag and province and user attributes."""
-    return _header_facts_with_firsts(spark, base_dir).select(*O.HEADER_FACT_COLUMNS)
+    return _headers(routed_changes(spark, base_dir)).select(*O.HEADER_FACT_COLUMNS)
 
 
 def order_documents_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,15 +160,13 @@ def order_documents_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_line_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest valid state per order line, enriched with its SKU's attributes."""
-    lines = O.line_states(O.line_rows(trade_changes(spark, base_dir)))
-    return O.enrich_lines(lines, sku_dimension(spark, base_dir))
+    return _lines(routed_changes(spark, base_dir))
 
 
 def joined_order_lines(spark: SparkSession, base_dir: str, within_seconds: int | None) -> DataFrame:
     """Header-line pairs of the wide table, before the payment split."""
-    return O.join_headers_lines(
-        _header_facts_with_firsts(spark, base_dir), order_line_facts(spark, base_dir), within_seconds
-    )
+    changes = routed_changes(spark, base_dir)
+    return O.join_headers_lines(_headers(changes), _lines(changes), within_seconds)
 
 
 def order_wide_facts(spark: SparkSession, base_dir: str, within_seconds: int = S.JOIN_WITHIN_SECONDS) -> DataFrame:
@@ -165,6 +174,19 @@ def order_wide_facts(spark: SparkSession, base_dir: str, within_seconds: int = S
     return O.wide_rows(joined_order_lines(spark, base_dir, within_seconds))
 
 
+def wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wide order-line table as reports read it, stored by day.
+
+    The session setting ``martflow.order_wide`` may name the folder of a table kept with
+    ``operators.orders.write_order_wide``; otherwise the table is built once per session.
+    """
+    kept = spark.conf.get("martflow.order_wide", None)
+    if kept:
+        return spark.read.parquet(kept)
+    feeds = [*tables.MAXWELL_FEEDS, tables.CANAL_FEED]
+    return storage.derived(spark, base_dir, "order_wide", feeds, lambda: order_wide_facts(spark, base_dir).hint("rebalance", "dt"), ["dt"])
+
+
 def order_wide_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide table rebuilt with no time bound between header and line."""
     return O.wide_rows(joined_order_lines(spark, base_dir, None))
@@ -172,10 +194,11 @@ def order_wide_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_order_lines(spark: SparkSession, base_dir: str, within_seconds: int = S.JOIN_WITHIN_SECONDS) -> DataFrame:
     """Lines the bounded join drops: no header at all, or a header too far away in time."""
-    lines = order_line_facts(spark, base_dir).select(
+    changes = routed_changes(spark, base_dir)
+    lines = O.line_states(O.line_rows(_trade(changes))).select(
         F.col("id").alias("order_detail_id"), "order_id", F.col("create_time").alias("line_time")
     )
-    headers = header_states(spark, base_dir).select(
+    headers = _header_states(changes).select(
         F.col("id").alias("order_id"), F.col("first_create_time").alias("header_time")
     )
     joined = lines.join(headers, "order_id", "left")
@@ -190,7 +213,7 @@ def unmatched_order_lines(spark: SparkSession, base_dir: str, within_seconds: in
 
 def incomplete_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders whose joined lines do not add up to the order's list total."""
-    wide = order_wide_facts(spark, base_dir)
+    wide = wide_table(spark, base_dir)
     line_value = (F.col("sku_price") * F.col("sku_num")).cast("decimal(26,2)")
     per_order = wide.groupBy("order_id").agg(
         F.first("original_total_amount").alias("original_total_amount"),
@@ -204,8 +227,8 @@ def incomplete_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def missing_dimension_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact keys without a dimension row, with how many fact rows carry each."""
-    headers = order_header_facts(spark, base_dir)
-    lines = order_line_facts(spark, base_dir)
+    changes = routed_changes(spark, base_dir)
+    headers, lines = _header_states(changes), O.line_states(O.line_rows(_trade(changes)))
 
     def missing(facts: DataFrame, key: str, dim: DataFrame, name: str) -> DataFrame:
         counts = facts.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key_id")).agg(
@@ -215,7 +238,7 @@ def missing_dimension_keys(spark: SparkSession, base_dir: str) -> DataFrame:
         return counts.join(keys, "key_id", "left_anti").select(F.lit(name).alias("dimension"), "key_id", "n_facts")
 
     return (
-        missing(headers, "province_id", province_dimension(spark, base_dir), "province")
-        .unionByName(missing(headers, "user_id", user_dimension(spark, base_dir), "user"))
-        .unionByName(missing(lines, "sku_id", sku_dimension(spark, base_dir), "sku"))
+        missing(headers, "province_id", D.province(_catalogue(changes)), "province")
+        .unionByName(missing(headers, "user_id", D.user(_trade(changes), S.AGE_AS_OF), "user"))
+        .unionByName(missing(lines, "sku_id", D.sku(_catalogue(changes)), "sku"))
     )

@@ -1,0 +1,77 @@
+"""Keyed tables: one row per key, kept current by micro-batches.
+
+A table lies in parts, such as days or hash buckets of the key. A micro-batch rewrites only the
+parts it touches. Every part has two slots: the new rows replace the older slot, so the state
+before the batch stays whole until the next one, and a repeated batch finds it again and writes
+the same rows as before. Readers take each part's newest slot.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKETS = 16
+
+
+def bucket(*key: str) -> Column:
+    """The part of a key in tables that are not split by day."""
+    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
+
+
+def _rows(spark: SparkSession, folder: str, part: str, before: int | None = None, parts: list | None = None) -> DataFrame | None:
+    try:
+        rows = spark.read.parquet(folder)
+    except AnalysisException as error:  # nothing written yet, or only empty micro-batches
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    if parts is not None:
+        rows = rows.where(F.col(part).isin(parts))
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    newest = rows.groupBy(part).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [part, "batch_id"])
+
+
+def read(spark: SparkSession, folder: str, part: str) -> DataFrame | None:
+    """The current rows, or None if no batch has written any."""
+    rows = _rows(spark, folder, part)
+    return None if rows is None else rows.drop("slot", "batch_id")
+
+
+def write(changes: DataFrame, folder: str, batch_id: int, part: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Replace each part present in ``changes`` by its rows there, or by what ``combine`` makes
+    of those together with the old ones.
+
+    ``part`` names a column that is never null.
+    """
+    rows = changes
+    known = _rows(changes.sparkSession, folder, part, batch_id, [r[0] for r in changes.select(part).distinct().collect()])
+    if known is not None and combine:
+        rows = rows.unionByName(known.select(*changes.columns))
+    rows = combine(rows) if combine else rows
+    if known is None:
+        rows = rows.withColumn("slot", F.lit(0))
+    else:
+        slots = known.groupBy(part).agg((1 - F.max("slot")).alias("slot"))
+        rows = rows.join(slots, part, "left").fillna(0, ["slot"])
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part, "slot").parquet(folder)
+
+
+def upsert(changes: DataFrame, folder: str, batch_id: int, part: str, key: list[str], keep: Callable[[Column], Column]) -> None:
+    """Write ``changes`` so that one row stays for each key.
+
+    It is the least or greatest (``keep`` is ``F.min`` or ``F.max``) by the columns beside the key,
+    compared in their order. A key always belongs to the same part.
+    """
+    values = [c for c in changes.columns if c not in (part, *key)]
+
+    def one_each(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(part, *key).agg(keep(F.struct(*values)).alias("_kept")).select(part, *key, "_kept.*")
+
+    write(changes, folder, batch_id, part, one_each)

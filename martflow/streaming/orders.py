@@ -1,11 +1,9 @@
-"""Streaming order jobs, layered like the batch warehouse: change log, flagged headers,
+"""Streaming order jobs, layered like the batch warehouse: dimension changes, flagged headers,
 the header-line join, the payment split and the live hourly amount.
 
-* ``log_dimension_changes``: routed changes of the dimension tables, appended
-  to a change log; dimension tables are derived from it when a micro-batch needs
-  them, so every batch sees the values current at that moment.
-* ``flag_first_orders``: per buyer, remember the first order across
-  micro-batches and flag only that order.
+* ``log_dimension_changes``: the routed changes that dimensions are built from, as a keyed
+  table; a micro-batch that needs dimensions sees the values current at that moment.
+* ``flag_first_orders``: each order header once, beside a buyer table with everyone's first order.
 * ``join_order_lines``: join flagged headers and order lines whose creation
   times lie within 20 seconds, after dropping replays within ten minutes of the
   first delivery, and enrich each pair with current dimension values.
@@ -13,7 +11,7 @@ the header-line join, the payment split and the live hourly amount.
   arrive, with per-order running sums forgotten ten minutes after the last row.
 * ``order_amount_hourly_live``: a served (dt, hr) amount table kept current.
 
-Every stage writes an idempotent sink (file sink or per-batch folders), so a
+Every stage writes an idempotent sink (file sink, per-batch folders or a keyed table), so a
 retried micro-batch never duplicates rows and every stage resumes from its
 checkpoint.
 """
@@ -31,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from martflow.functions import json as J
 from martflow.functions import timeparts as T
 from martflow.operators import cdc, dimensions as D, metrics as M, orders as O
-from martflow.streaming import sinks
+from martflow.streaming import keyed, sinks
 
 DIMENSION_TABLES = ["base_province", "base_trademark", "base_category3", "spu_info", "sku_info", "user_info"]
 
@@ -48,129 +46,88 @@ def routed_changes(maxwell: list[DataFrame], canal: list[DataFrame]) -> DataFram
     return out
 
 
-# ---- dimension change log -------------------------------------------------------------
+# ---- dimension changes ----------------------------------------------------------------
 
-
-# Tables whose dimension keeps only each key's latest usable change; the parent tables
-# whose names SKUs copy as of each SKU change keep their whole (small) history.
-COMPACTED_TABLES = ["base_province", "sku_info", "user_info"]
-_LOG_COLUMNS = [c for c in cdc.ROUTED_COLUMNS if c != "data"] + ["data_json"]
-
-
-def compact_changes(log: DataFrame) -> DataFrame:
-    """The dimension change log reduced to what the dimension builders can still use.
-
-    For a compacted table only each key's latest change by position survives,
-    among the changes its builder accepts (an integer id; for users also a
-    valid birthday), so every dimension built from the result equals the one
-    built from the whole log.  The size of the result follows the dimensions,
-    not the number of changes ever made.
-    """
-    data = J.parse("data_json")
-    key = J.integer(data, "$.id")
-    usable = key.isNotNull() & (
-        (F.col("table") != F.lit("user_info")) | T.utc_date(J.text(data, "$.birthday")).isNotNull()
-    )
-    compacted = log.where(F.col("table").isin(COMPACTED_TABLES)).where(usable).withColumn("_key", key)
-    latest = compacted.groupBy("table", "_key").agg(
-        F.max(F.struct("msg_partition", "msg_offset", "pos", *[c for c in _LOG_COLUMNS if c not in (
-            "table", "msg_partition", "msg_offset", "pos")])).alias("_last")
-    )
-    kept = latest.select("table", "_last.*").select(*_LOG_COLUMNS)
-    return kept.unionByName(log.where(~F.col("table").isin(COMPACTED_TABLES)).select(*_LOG_COLUMNS))
+# Of these tables only each row's latest usable change counts. SKUs copy the names of their
+# parents as of each SKU change, so the parent tables keep their whole, small history.
+LATEST_ONLY = ["base_province", "sku_info", "user_info"]
 
 
 def log_dimension_changes(changes: DataFrame, log_dir: str, checkpoint: str) -> None:
-    """Keep a compacted change log of the dimension tables, one served version per micro-batch.
+    """Keep the changes that the dimension builders can still use, as a keyed table.
 
-    Version ``N`` is version ``N-1`` plus the batch's changes, compacted; a
-    retried batch rewrites the same version.  Enrichment reads the newest
-    version, so its cost per micro-batch follows the size of the dimensions.
+    Where only the latest change counts, changes that its builder rejects (no integer id; for
+    users also no valid birthday) are left out, so dimensions equal those built from all changes.
+    A micro-batch rewrites only the buckets of the rows it changes.
     """
-    rows = changes.where(F.col("table").isin(DIMENSION_TABLES)).select(
-        *[c for c in cdc.ROUTED_COLUMNS if c != "data"], J.to_text(F.col("data")).alias("data_json")
+    id_, position = J.integer(F.col("data"), "$.id"), F.concat_ws(":", "source", "msg_partition", "msg_offset", "pos")
+    latest = F.col("table").isin(LATEST_ONLY)
+    usable = id_.isNotNull() & ((F.col("table") != "user_info") | T.utc_date(J.text(F.col("data"), "$.birthday")).isNotNull())
+    rows = changes.where(F.col("table").isin(DIMENSION_TABLES)).where(~latest | usable).select(
+        "msg_partition", "msg_offset", "pos", "source", "type", "ts", J.to_text(F.col("data")).alias("data_json"),
+        "table", F.when(latest, id_.cast("string")).otherwise(position).alias("entity"),
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = sinks.read_served(batch.sparkSession, log_dir, before=batch_id)
-        merged = batch if previous is None else previous.select(*_LOG_COLUMNS).unionByName(batch)
-        compact_changes(merged).write.mode("overwrite").parquet(f"{log_dir}/version={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed.upsert(batch, log_dir, batch_id, "bucket", ["table", "entity"], F.max)
 
-    sinks.run_until_consumed(rows.writeStream.foreachBatch(merge), checkpoint)
+    sinks.write_batches(rows.withColumn("bucket", keyed.bucket("table", "entity")), write, checkpoint)
 
 
 def read_dimension_changes(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The newest compacted change log as routed change rows, ready for the dimension builders."""
-    log = sinks.read_served(spark, log_dir)
+    """The kept changes as routed change rows, ready for the dimension builders."""
+    log = keyed.read(spark, log_dir, "bucket")
     if log is None:
         schema = "source string, msg_partition int, msg_offset long, pos int, table string, type string, ts long, data_json string"
         log = spark.createDataFrame([], schema)
-    return log.select(*[c for c in cdc.ROUTED_COLUMNS if c != "data"], J.parse("data_json").alias("data")).select(
-        *cdc.ROUTED_COLUMNS
-    )
+    return log.withColumn("data", J.parse("data_json")).select(*cdc.ROUTED_COLUMNS)
 
 
 # ---- first-order flag -----------------------------------------------------------------
 
+_HEADER_VALUES = [
+    "user_id", "province_id", "order_status", "final_total_amount", "benefit_reduce_amount", "original_total_amount",
+    "feight_fee", "create_time",
+]
 FLAGGED_HEADER_SCHEMA = (
-    "id long, user_id long, province_id long, order_status string, final_total_amount decimal(16,2), "
-    "benefit_reduce_amount decimal(16,2), original_total_amount decimal(16,2), feight_fee decimal(16,2), "
-    "create_time timestamp, msg_partition int, msg_offset long, pos int, if_first_order string"
+    "id long, msg_partition int, msg_offset long, pos int, user_id long, province_id long, order_status string, "
+    "final_total_amount decimal(16,2), benefit_reduce_amount decimal(16,2), original_total_amount decimal(16,2), "
+    "feight_fee decimal(16,2), create_time timestamp, if_first_order string, batch_id long, dt date"
 )
-_BUYER_STATE = "first_create_ms long, first_id long, recent_ids array<long>, recent_ms array<long>"
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
+def with_first_order_flag(orders: DataFrame, buyers_dir: str, id_col: str = "id") -> DataFrame:
+    """The orders with ``if_first_order`` as the buyer table has it now."""
+    buyers = keyed.read(orders.sparkSession, buyers_dir, "bucket")
+    return orders if buyers is None else O.flag_first_orders(orders, buyers.withColumnRenamed("id", "first_order_id"), id_col)
 
 
-def _flag_buyer_orders(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass each order of a buyer once, flagged '1' when it is the buyer's first order ever seen.
+def flag_first_orders(trade_changes: DataFrame, out_dir: str, buyers_dir: str, checkpoint: str) -> DataFrame:
+    """Each order header once, with ``if_first_order``, beside a table of each buyer's first order.
 
-    An order passes with its earliest change by position, so the header carries
-    its values as at creation.  The buyer's state remembers the orders passed
-    within the replay horizon of the event-time watermark, and a later change
-    of a remembered order does not pass again; a change arriving after that is
-    left to the header-line join, whose watermark drops it as a replay.  No
-    order is dropped here for lateness, so a broker partition that runs behind
-    the others loses nothing.
-    """
-    batch = pd.concat(list(frames)).sort_values(["create_time", "id", "msg_partition", "msg_offset", "pos"])
-    batch = batch.drop_duplicates(subset="id", keep="first")
-    horizon = state.getCurrentWatermarkMs() - STATE_LIFETIME_MS
-    if state.exists:
-        first_ms, first_id, ids, stamps = state.get
-        recent = {int(i): int(t) for i, t in zip(ids, stamps) if int(t) >= horizon}
-    else:
-        head = batch.iloc[0]
-        first_ms, first_id, recent = _ms(head["create_time"]), int(head["id"]), {}
-    fresh = batch[~batch["id"].isin(list(recent))].copy()
-    for order_id, ts in zip(fresh["id"], fresh["create_time"]):
-        recent[int(order_id)] = _ms(ts)
-    state.update((first_ms, first_id, list(recent), list(recent.values())))
-    fresh["if_first_order"] = (fresh["id"] == first_id).map({True: "1", False: "0"})
-    yield fresh
-
-
-def flag_first_orders(trade_changes: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Each order header once, with ``if_first_order``; buyers are remembered across batches.
-
-    The state holds one small row per buyer plus the buyer's orders of the
-    last ten minutes, so it grows with the number of buyers, not of orders.
+    A header carries its earliest change of the micro-batch that first brings the order. An
+    order that arrives after later ones of its buyer takes the flag over: rows already written keep
+    the flag they had, so readers ask ``with_first_order_flag``, as the result here does.
+
+    Orders and buyers are reduced to one row each before any join, so no buyer is too busy. Later
+    changes of an order are found by looking up the days of the batch's orders in earlier batches.
     """
-    headers = (
-        O.header_rows(trade_changes)
-        .where(F.col("valid"))
-        .select(
-            "id", "user_id", "province_id", "order_status", "final_total_amount", "benefit_reduce_amount",
-            "original_total_amount", "feight_fee", "create_time", "msg_partition", "msg_offset", "pos",
-        )
-    )
-    flagged = headers.withWatermark("create_time", REPLAY_HORIZON).groupBy("user_id").applyInPandasWithState(
-        _flag_buyer_orders, FLAGGED_HEADER_SCHEMA, _BUYER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    sinks.run_until_consumed(flagged.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    return trade_changes.sparkSession.read.parquet(out_dir)
+    headers = O.header_rows(trade_changes).where("valid")
+    headers = headers.select("id", "msg_partition", "msg_offset", "pos", *_HEADER_VALUES)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, values = batch.sparkSession, [c for c in batch.columns if c != "id"]
+        fresh = batch.groupBy("id").agg(F.min(F.struct(*values)).alias("_first")).select("id", "_first.*")
+        fresh = fresh.withColumn("dt", T.date_of_timestamp(F.col("create_time")))
+        earlier = sinks.read_batch_folders_before(spark, out_dir, batch_id)
+        if earlier is not None:
+            fresh = fresh.join(earlier.select("dt", "id"), ["dt", "id"], "left_anti")
+        buyers = batch.select("user_id", "create_time", "id", keyed.bucket("user_id").alias("bucket"))
+        keyed.upsert(buyers, buyers_dir, batch_id, "bucket", ["user_id"], F.min)
+        sinks.write_batch_folder(with_first_order_flag(fresh, buyers_dir), out_dir, batch_id, "dt")
+
+    sinks.write_batches(headers, write, checkpoint)
+    return with_first_order_flag(sinks.read_batch_folders(trade_changes.sparkSession, out_dir), buyers_dir)
 
 
 # ---- header-line join -----------------------------------------------------------------
@@ -274,7 +231,7 @@ def join_order_lines(
         changes = read_dimension_changes(batch.sparkSession, dimension_log)
         sinks.write_batch_folder(_enrich_pairs(firsts, changes, as_of), out_dir, batch_id)
 
-    sinks.run_until_consumed(pairs.writeStream.foreachBatch(write), checkpoint)
+    sinks.write_batches(pairs, write, checkpoint)
     return sinks.read_batch_folders(trade_changes.sparkSession, out_dir)
 
 
@@ -373,11 +330,10 @@ def order_amount_hourly_live(wide: DataFrame, out_dir: str, checkpoint: str) ->
     """Served (dt, hr) paid-amount table, updated by every micro-batch of the wide stream."""
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        change = M.amount_by_hour(batch)
-        previous = sinks.read_served(batch.sparkSession, out_dir, before=batch_id)
-        merged = change if previous is None else previous.unionByName(change)
-        table = merged.groupBy("dt", "hr").agg(F.sum("order_amount").cast("decimal(26,2)").alias("order_amount"))
-        sinks.write_served(table, out_dir, batch_id)
-
-    sinks.run_until_consumed(wide.writeStream.foreachBatch(serve), checkpoint)
-    return sinks.read_served(wide.sparkSession, out_dir).select("dt", "hr", "order_amount")
+        def total(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("dt", "hr").agg(F.sum("order_amount").cast("decimal(26,2)").alias("order_amount"))
+
+        keyed.write(M.amount_by_hour(batch), out_dir, batch_id, "dt", total)
+
+    sinks.write_batches(wide, serve, checkpoint)
+    return keyed.read(wide.sparkSession, out_dir, "dt").select("dt", "hr", "order_amount")
