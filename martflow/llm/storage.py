@@ -2,26 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names.
-
-    Where it is unset, a session on a single machine gets a temporary folder; on a cluster
-    that is an error, as executors do not see each other's disks.
-    """
-    conf = spark.sparkContext.getConf()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir")
-    if not folder:
-        if not conf.get("spark.master", "").startswith("local") or "cluster" in conf.get("spark.master"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="martflow-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    return folder.rstrip("/")
+from martflow.sources.storage import shared_folder
 
 
 def stored(df: DataFrame) -> DataFrame:
