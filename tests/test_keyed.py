@@ -48,6 +48,12 @@ def test_only_days_present_are_replaced(spark, tmp_path):
     assert sorted(r.order_detail_id for r in spark.read.parquet(folder).collect()) == [1, 3]
 
 
+def test_router_output_lies_in_a_folder_per_topic(spark, tmp_path):
+    rows = [("trade_binlog", 0, 1, "ods_order_info", "{}"), ("trade_binlog", 0, 2, "ods_user_info", "{}")]
+    cdc.write_ods(spark.createDataFrame(rows, "source string, msg_partition int, msg_offset long, topic string, data_json string"), str(tmp_path))
+    assert [r.msg_offset for r in spark.read.parquet(str(tmp_path / "topic=ods_user_info")).collect()] == [2]
+
+
 def test_derived_tables_follow_their_input(spark, tmp_path):
     path = tables.table_path(str(tmp_path), "numbers")
     spark.range(3).write.parquet(path)
