@@ -38,6 +38,8 @@ LOOKALIKES = str.maketrans(
     "авеікмнорсѕтухјԁԛԝАВЕІКМНОРСЅТУХЈαενορτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ‐‑‒–—−   ",
     "abeikmhopcstyxjdqwABEIKMHOPCSTYXJaevoptuxABEZHIKMNOPTYX------   ",
 )
+# Other forms of s and i, which expressions that ignore case take for these letters.
+LOOKALIKES |= str.maketrans("ſıİ", "siI")
 # Full-width forms and styled mathematical letters and digits stand for one plain character each.
 LOOKALIKES |= {c: n for c in (*range(0xFF01, 0xFF5F), *range(0x1D400, 0x1D800)) if len(n := unicodedata.normalize("NFKC", chr(c))) == 1 and n.isascii()}
 
@@ -50,9 +52,14 @@ REWRITES = re.compile(
     re.IGNORECASE,
 )
 SIGNS = {"at": "@", "dot": ".", "plus": "+", "hidden": ""}
-#: What a text with a disguise has at least, in the syntax of Arrow's expressions.
+# Python's white space in the syntax of Arrow's expressions, whose own \s is narrower.
+_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+_APART = r"[ ().-]+"
+#: What a text with a disguise has at least, in the syntax of Arrow's expressions: all that REWRITES
+#: changes, but a digit word only beside a digit or another one, as every number found has more digits.
 SUSPECT = (
-    rf"(?i)[\[({{<]\s*(?:at|@|dot|\.)\s*[\])}}>]|\sdot\s|\b{_DIGIT}[\s.-]+{_DIGIT}[\s.-]+{_DIGIT}\b|[\x{{ad}}\x{{200b}}-\x{{200d}}\x{{2060}}\x{{feff}}]|["
+    rf"(?i:[\[({{<]{_SPACE}*(?:at|@|dot|\.){_SPACE}*[\])}}>]|{_SPACE}dot{_SPACE}|\bplus{_SPACE}+(?:[0-9]|{_DIGIT}\b)"
+    rf"|[0-9]{_APART}{_DIGIT}\b|\b{_DIGIT}{_APART}(?:[0-9]|{_DIGIT}\b))|[\x{{ad}}\x{{200b}}-\x{{200d}}\x{{2060}}\x{{feff}}]|["
     + "".join(rf"\x{{{c:x}}}" for c in LOOKALIKES)
     + "]"
 )

@@ -38,24 +38,41 @@ def test_openly_written_equal_plain_expressions():
         assert plain_spans(text) == list(_expected(text)), text
 
 
-@pytest.mark.parametrize(
-    ("text", "kind", "part"),
-    [
-        ("é write to jo (at) site [dot] example now", "email", "jo (at) site [dot] example"),
-        ("write jo at site dot example now", "email", "jo at site dot example"),
-        ("to jо@sіte.example", "email", "jо@sіte.example"),
-        ("from 10 dot 0 dot zero dot 1 today", "ip", "10 dot 0 dot zero dot 1"),
-        ("pay " + "four " + "one " * 15 + "now", "card", "four " + "one " * 14 + "one"),
-        ("call plus one five five five 5550100!", "phone", "plus one five five five 5550100"),
-        ("call ＋１ 555 555 0100!", "phone", "＋１ 555 555 0100"),
-    ],
-)
+DISGUISED = [
+    ("é write to jo (at) site [dot] example now", "email", "jo (at) site [dot] example"),
+    ("write jo at site dot example now", "email", "jo at site dot example"),
+    ("to jо@sіte.example", "email", "jо@sіte.example"),
+    ("from 10 dot 0 dot zero dot 1 today", "ip", "10 dot 0 dot zero dot 1"),
+    ("pay " + "four " + "one " * 15 + "now", "card", "four " + "one " * 14 + "one"),
+    ("call plus one five five five 5550100!", "phone", "plus one five five five 5550100"),
+    ("call ＋１ 555 555 0100!", "phone", "＋１ 555 555 0100"),
+    ("call plus 1 555 555 0100!", "phone", "plus 1 555 555 0100"),
+    ("call +1 555 five five 5 0100!", "phone", "+1 555 five five 5 0100"),
+    ("call +one (555) 555 0100!", "phone", "+one (555) 555 0100"),
+    ("call +1 555 010 - zero 5!", "phone", "+1 555 010 - zero 5"),
+    ("call +1 555 010 ſix!", "phone", "+1 555 010 ſix"),
+    ("pay 4111 1111 1111 111 one now", "card", "4111 1111 1111 111 one"),
+    ("write jo\u3000at\u3000site\u3000dot\u3000example now", "email", "jo\u3000at\u3000site\u3000dot\u3000example"),
+]
+
+
+@pytest.mark.parametrize(("text", "kind", "part"), DISGUISED)
 def test_disguises_map_back(text, kind, part):
     known = plain_spans(text)
     found = {(KINDS[k], text[s:e]) for k, s, e in disguised_spans(text, known) + known}
     assert (kind, part) in found or (kind == "email" and any(k == kind and p in part for k, p in found))
 
 
+def test_disguises_in_tables(spark):
+    docs = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(DISGUISED)], "doc_id long, text string")
+    found = {r.doc_id: {(s.kind, s.start, s.end) for s in r.spans} for r in identifiers(docs).collect()}
+    hidden = {r.doc_id: r.text for r in masked(docs).collect()}
+    for i, (text, kind, _) in enumerate(DISGUISED):
+        known = plain_spans(text)
+        assert found[i] == {(KINDS[k], s, e) for k, s, e in disguised_spans(text, known) + known}, text
+        assert f"<{kind}>" in hidden[i], text
+
+
 def test_plain_talk_has_no_identifiers():
     assert disguised_spans("Look at example.com, one dot or two dot dot dot. Meet at noon, six of one.", []) == []
 
