@@ -1,12 +1,15 @@
-"""Approximate nearest neighbours with a forest of sorted hash strings.
-
-In each tree a vector's string holds one bit for each of many random planes: the side on which
-it lies. Sorted by these strings, vectors that share a long prefix stand together. A query goes
-down to the place of its own string, where the longest common prefixes are, and then up in all
-trees by the same number of neighbours to both sides. All vectors met are compared exactly.
-
-A tree's sorted array is spread over many tasks: it is cut into blocks, and each block also
-gets the nearer half of its neighbours, so that a query needs one block in each tree.
+"""Approximate nearest neighbours with a forest of prefix trees.
+
+In each tree a vector's string holds one bit for each of some random directions: the side of a
+cut on which it lies. Every cut halves the vectors that share the string so far, also inside a
+tight cluster, and each tree has directions of its own. A query goes down to the vectors with the
+longest common prefix, and then up in all trees together until it has met enough of them. As all
+prefixes of one length have about equally many vectors, every query stops at the same length. So
+strings end there, and a query is compared exactly with all vectors that have its string.
+
+Strings tell which vectors are near, but the largest inner product can belong to a long vector
+farther off. Each vector therefore gets one more coordinate that brings all to the same length,
+and each query is stretched to that length: then the largest inner product is the nearest.
 """
 
 from __future__ import annotations
@@ -19,16 +22,35 @@ from pyspark.sql import functions as F
 from martflow.llm.storage import stored
 
 TREES = 16
-PLANES = 56
 MOST_FITTED = 50_000
 QUERY_STEP = 20
 NEIGHBOURS = 20
 
 
-def _strings(vectors: np.ndarray, planes: np.ndarray, ties: np.ndarray) -> np.ndarray:
-    """(tree, vector): the bits of the string, then some of the vector's key, which part equal strings."""
-    bits = np.einsum("vd,tdp->tvp", vectors, planes, optimize=True) > 0
-    return (bits @ (np.uint64(1) << np.arange(PLANES, dtype=np.uint64)[::-1])) << np.uint64(64 - PLANES) | ties >> np.uint64(PLANES)
+def _lifted(vectors: np.ndarray, length: float, asking: bool) -> np.ndarray:
+    """Vectors with one more coordinate, all of this length. Those that are longer keep theirs."""
+    own = np.linalg.norm(vectors, axis=1)
+    if asking:
+        return np.column_stack((vectors * (length / own)[:, None], np.zeros(len(own))))
+    return np.column_stack((vectors, np.sqrt(np.maximum(0, length**2 - own**2))))
+
+
+def _strings(points: np.ndarray, directions: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    """(tree, point): the string as a number. cuts: for each bit (tree, string so far)."""
+    found = np.zeros((len(directions), len(points)), np.int64)
+    for bit, cut in enumerate(cuts):
+        found = 2 * found + ((points @ directions[:, :, bit].T).T > np.take_along_axis(cut, found, 1))
+    return found
+
+
+def _cuts(points: np.ndarray, directions: np.ndarray) -> list[np.ndarray]:
+    """Where each string so far is cut in halves."""
+    cuts: list[np.ndarray] = []
+    for bit in range(directions.shape[2]):
+        places = (points @ directions[:, :, bit].T).T
+        strings = _strings(points, directions, cuts)
+        cuts.append(np.array([[np.median(p[s == k]) if (s == k).any() else 0.0 for k in range(2**bit)] for p, s in zip(places, strings, strict=True)]))
+    return cuts
 
 
 def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -37,7 +59,7 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS, id_
     is_query: an SQL condition on the column `id` that tells the queries. Returns query_id,
     rank (from 1), the id and score, the exact inner product in double precision. Vectors that
     are null or zero, hold a null or a value that is not finite, or differ in length from most
-    take no part. Planes are random; where to cut the trees is fitted on about MOST_FITTED vectors. The
+    take no part. Directions are random; where to cut is fitted on about MOST_FITTED vectors. The
     number of vectors looked at grows with the table's size to the power of 3/4.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
@@ -53,42 +75,42 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS, id_
     items = kept.where("place = 1").select("key", "v").join(asked.select("key").distinct().withColumn("ask", F.lit(True)), "key", "left")
 
     count = kept.where("place = 1").count()
-    draw = np.random.default_rng(0)
-    planes = draw.normal(size=(TREES, size, PLANES))
-    reach = int(0.4 * count**0.75) + 1
-    blocks = max(1, count // (2 * reach))
+    bits = int(np.log2(max(1.0, count**0.25 / 1.6)))
+    directions = np.random.default_rng(0).normal(size=(TREES, size + 1, bits))
     share = int(min(1.0, MOST_FITTED / max(1, count)) * 1_000_000)
-    sample = kept.where("place = 1").where(F.pmod("key", F.lit(1_000_000)) < share).select("key", "v").toArrow()
+    sample = kept.where("place = 1").where(F.pmod("key", F.lit(1_000_000)) < share).select("v").toArrow()
     some = sample.column("v").combine_chunks().flatten().to_numpy().reshape(-1, size)
-    strings = np.sort(_strings(some, planes, sample.column("key").to_numpy().view(np.uint64)), axis=1)
-    halves = strings[:, np.arange(1, 2 * blocks) * strings.shape[1] // (2 * blocks)] if len(some) else np.zeros((TREES, 0), np.uint64)
+    # A few far longer vectors must not make all others look alike.
+    length = float(np.quantile(np.linalg.norm(some, axis=1), 0.99)) if len(some) else 1.0
+    cuts = _cuts(_lifted(some, length, False), directions)
 
     def spread(batches):
-        """Every vector in its own block of each tree and in the nearer neighbouring one."""
+        """Every vector with its string in each tree, and once more where it asks."""
         for batch in batches:
-            values = batch.column("v").flatten().to_numpy().reshape(-1, size)
-            for tree, own in enumerate(_strings(values, planes, batch.column("key").to_numpy().view(np.uint64))):
-                half = np.searchsorted(halves[tree], own, "right")
-                for home, block in ((True, half // 2), (False, half // 2 + half % 2 * 2 - 1)):
-                    inside = pa.array((block >= 0) & (block < blocks))
-                    ask = batch.column("ask").fill_null(False) if home else pa.array(np.zeros(len(batch), bool))
-                    out = [pa.array(np.full(len(batch), tree, np.int32)), pa.array(block.astype(np.int32)), batch.column("key"), batch.column("v"), ask]
-                    yield pa.RecordBatch.from_arrays(out, ["tree", "block", "key", "v", "ask"]).filter(inside)
+            for ask in (False, True):
+                rows = batch.filter(batch.column("ask").fill_null(False)) if ask else batch
+                values = rows.column("v").flatten().to_numpy().reshape(-1, size)
+                for tree, own in enumerate(_strings(_lifted(values, length, ask), directions, cuts)):
+                    out = [pa.array(np.full(len(rows), tree, np.int32)), pa.array(own.astype(np.int32)), rows.column("key"), rows.column("v"), pa.array(np.full(len(rows), ask))]
+                    yield pa.RecordBatch.from_arrays(out, ["tree", "string", "key", "v", "ask"])
 
     def compared(table: pa.Table) -> pa.Table:
         keys, values = table.column("key").to_numpy(), table.column("v").combine_chunks().flatten().to_numpy().reshape(-1, size)
+        asks = table.column("ask").to_numpy()
+        asking, others = np.flatnonzero(asks), np.flatnonzero(~asks)
+        most, met = min(neighbours + 1, len(others)), values[others].T
         found = []
-        asking = np.flatnonzero(table.column("ask").to_numpy())
         for some in np.array_split(asking, len(asking) // 256 + 1):
-            score = values[some] @ values.T
-            most = min(neighbours + 1, len(values))
-            best = np.argpartition(-score, most - 1, axis=1)[:, :most].ravel()
-            asker = np.repeat(some, most)
+            best = some[:, None]  # its own vector, which others can have too
+            if most:
+                score = values[some] @ met
+                best = np.column_stack((best, others[np.argpartition(-score, most - 1, axis=1)[:, :most]]))
+            asker, best = np.repeat(some, best.shape[1]), best.ravel()
             exact = np.cumsum(values[asker] * values[best], axis=1)[:, -1]  # always summed in the same order
             found.append(pa.table({"asker": keys[asker], "key": keys[best], "score": exact}))
         return pa.concat_tables(found)
 
-    near = items.mapInArrow(spread, "tree int, block int, key long, v array<double>, ask boolean").groupBy("tree", "block").applyInArrow(compared, "asker long, key long, score double")
+    near = items.mapInArrow(spread, "tree int, string int, key long, v array<double>, ask boolean").groupBy("tree", "string").applyInArrow(compared, "asker long, key long, score double")
     order = [F.desc("score"), F.col("id")]
     ranked = near.distinct().join(kept.select("key", "id"), "key")
     ranked = ranked.withColumn("place", F.row_number().over(Window.partitionBy("asker").orderBy(*order))).where(F.col("place") <= neighbours + 1)
