@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.llm.bitmap import bitmap_of, held
 from martflow.llm.linear import grams
 from martflow.llm.storage import stored
-from martflow.llm.toxicity import labelled_sample
 from martflow.llm.words import slices
 
 BITS = 14
@@ -77,8 +77,21 @@ def resampled(docs: DataFrame, target: DataFrame, share: float, id_col: str = "d
     return found.where(F.col("place") >= F.lit(last).cast("long")).select(F.col("id").alias(id_col), "log_weight")
 
 
+def labelled_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Id and text of every document with a label of quality 1."""
+    good = labels.where("quality = 1").select(id_col)
+    marked = bitmap_of(good.select(F.xxhash64(id_col).alias("key")), "key")
+
+    def rows(batches):
+        """Leaves out most other texts before the join moves them."""
+        for batch in batches:
+            yield batch.filter(pa.array(held(marked, batch.column("key").to_numpy().view(np.uint64)))).select([id_col, text_col])
+
+    texts = docs.select(id_col, text_col)
+    return texts.withColumn("key", F.xxhash64(id_col)).mapInArrow(rows, texts.schema).join(good, id_col, "left_semi")
+
+
 def good_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that resemble those labelled as good: the same share of all as of the labelled."""
     docs, labels = (spark.read.parquet(f"{base_dir}/{t}.parquet") for t in ("documents", "labels"))
-    target = labelled_sample(docs.select("doc_id", "text"), labels.where("quality = 1").select("doc_id"))
-    return resampled(docs, target, labels.select(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0])
+    return resampled(docs, labelled_good(docs, labels), labels.select(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0])

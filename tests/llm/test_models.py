@@ -31,6 +31,16 @@ def test_resampling_keeps_good_documents(tables):
     assert rates[1] > 0.9 and rates[0] < 0.4
 
 
+def test_target_has_all_documents_labelled_good(spark, tmp_path):
+    docs = spark.range(12000).selectExpr("id as doc_id", "'word' as text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "cast(doc_id % 12 > 0 as int) as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    target = resampling.labelled_good(*(spark.read.parquet(f"{tmp_path}/{t}.parquet") for t in ("documents", "labels")))
+    assert target.count() == 11000 == resampling.bucket_counts(target).sum()
+    assert target.where("doc_id % 12 = 0").isEmpty()
+    assert resampling.good_documents(spark, str(tmp_path)).count() == 11000
+
+
 def test_kth_largest(spark):
     values = [5, -3, 5, 2**62, -(2**63), 0, 7, 7]
     rows = spark.createDataFrame([(v,) for v in values], "v long")
