@@ -203,9 +203,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents, with all their columns, that have the least id of their component."""
-    first = near_copies(docs, id_col).where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(first, id_col, "left_semi")
+    """The documents, with all their columns, that have the least id of their component or no id."""
+    ids = near_copies(docs, id_col).groupBy(id_col).agg(F.max("component_id").alias("component_id"))
+    return docs.join(ids.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti")
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
