@@ -92,6 +92,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     has at least 80 % at the same places in a row, ignoring the case of A-Z. Returns the
     document's id, the item's id, `first_word` (where the earliest such run starts) and `same`
     (the most equal words in one run). Of items with equal texts the least id stands for all.
+    Items of 7 to 12 words are sure to be found only where none of their words was replaced.
     Items of fewer than 7 words are no evidence and are never found; nor are null texts or
     documents without an id.
     """
