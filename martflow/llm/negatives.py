@@ -121,7 +121,7 @@ def hard_negatives(
     anchors = stored(rows.where(is_anchor).dropDuplicates(["id"]).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(1 << 30))))
 
     near, found = [], []
-    blocks = -(-anchors.count() // BLOCK) * 2 or 1  # half full on average, so that chance fills none by much
+    blocks = max(1, -(-anchors.count() // BLOCK))  # of about that many anchors each
     for k in range(blocks):
         block = anchors.where(F.pmod("block", F.lit(blocks)) == k).drop("block").toArrow()
         every = np.arange(len(block))
