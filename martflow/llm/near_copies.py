@@ -77,7 +77,7 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         kept.append(_sets(batch, None)[0])
         size += len(kept[-1])
-        if size > 1 << 22:
+        if size > 1 << 21:
             yield shared()
             kept, size = [], 0
     if kept:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 GAPS = b" \t\n\v\f\r"
-PIECE = 1 << 21
+PIECE = 1 << 19
 ROWS = 1 << 16
 _ODD = 0x9E3779B97F4A7C15
 _IS_WORD = np.ones(256, bool)
