@@ -21,17 +21,18 @@ from pyspark.sql import functions as F
 
 from martflow.functions import json as J
 
-ROUTED_COLUMNS = ["source", "msg_partition", "msg_offset", "pos", "table", "type", "ts", "data"]
+ROUTED_COLUMNS = ["source", "msg_partition", "msg_offset", "pos", "received_at", "table", "type", "ts", "data"]
 
 
 def decode_envelopes(messages: DataFrame, source: str) -> DataFrame:
     """Parse each envelope once; ``ok`` is true for a JSON object with a string ``table``."""
     v = F.col("_v")
-    parsed = messages.select("msg_partition", "msg_offset", "payload", J.parse("payload").alias("_v"))
+    parsed = messages.select("msg_partition", "msg_offset", "received_at", "payload", J.parse("payload").alias("_v"))
     return parsed.select(
         F.lit(source).alias("source"),
         "msg_partition",
         "msg_offset",
+        "received_at",
         "payload",
         (v.isNotNull() & J.is_object_text("payload") & J.string_value(v, "$.table").isNotNull()).alias("ok"),
         J.string_value(v, "$.table").alias("table"),
@@ -64,6 +65,7 @@ def maxwell_changes(decoded: DataFrame) -> DataFrame:
         "msg_partition",
         "msg_offset",
         F.lit(0).alias("pos"),
+        "received_at",
         "table",
         "type",
         "ts",
@@ -79,6 +81,7 @@ def canal_changes(decoded: DataFrame) -> DataFrame:
         "source",
         "msg_partition",
         "msg_offset",
+        "received_at",
         "table",
         "type",
         "ts",

@@ -7,7 +7,9 @@ integers may be quoted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions import json as J
@@ -30,8 +32,8 @@ def _fields(changes: DataFrame, table: str, key_path: str, extra: dict) -> DataF
     ).where(F.col("id").isNotNull())
 
 
-def province(changes: DataFrame) -> DataFrame:
-    rows = _fields(
+def province_rows(changes: DataFrame) -> DataFrame:
+    return _fields(
         changes,
         "base_province",
         "$.id",
@@ -41,7 +43,10 @@ def province(changes: DataFrame) -> DataFrame:
             "iso_code": lambda d: J.text(d, "$.iso_code"),
         },
     )
-    return latest_per_key(rows, "id", ["name", "area_code", "iso_code"])
+
+
+def province(changes: DataFrame) -> DataFrame:
+    return latest_per_key(province_rows(changes), "id", ["name", "area_code", "iso_code"])
 
 
 def trademark(changes: DataFrame) -> DataFrame:
@@ -89,8 +94,14 @@ def user_rows(changes: DataFrame) -> DataFrame:
 
 def user(changes: DataFrame, as_of: str) -> DataFrame:
     """Users with age band (whole days to ``as_of`` div 365) and gender label fixed at ingest."""
-    valid = user_rows(changes).where(F.col("id").isNotNull() & F.col("birthday").isNotNull())
-    current = latest_per_key(valid, "id", ["user_level", "birthday", "gender"])
+    return with_age_and_gender(latest_per_key(valid_users(changes), "id", ["user_level", "birthday", "gender"]), as_of)
+
+
+def valid_users(changes: DataFrame) -> DataFrame:
+    return user_rows(changes).where(F.col("id").isNotNull() & F.col("birthday").isNotNull())
+
+
+def with_age_and_gender(current: DataFrame, as_of: str) -> DataFrame:
     age = F.expr(f"datediff(DATE'{as_of}', birthday) div 365")
     return current.select(
         "id",
@@ -107,34 +118,50 @@ def user_rejects(changes: DataFrame) -> DataFrame:
     return user_rows(changes).where(F.col("id").isNull() | F.col("birthday").isNull())
 
 
-def _parent_changes(changes: DataFrame, table: str, key_path: str, name_path: str) -> DataFrame:
+# The table, key and name of what a SKU belongs to, and the columns by which the SKU knows them.
+PARENTS = [
+    ("base_trademark", "$.tm_id", "$.tm_name", "tm_id", "tm_name"),
+    ("base_category3", "$.id", "$.name", "category3_id", "category3_name"),
+    ("spu_info", "$.id", "$.spu_name", "spu_id", "spu_name"),
+]
+SKU_VALUES = ["ts", "spu_id", "price", "sku_name", "tm_id", "category3_id", "create_time"]
+SKU_PARENTS = ["spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name"]
+
+
+def parent_rows(changes: DataFrame) -> DataFrame:
+    """All changes of brands, leaf categories and SPUs, with the key and name of each."""
     d = F.col("data")
-    return (
-        of_table(changes, table)
-        .select(*_POSITION, "ts", J.integer(d, key_path).alias("key"), J.text(d, name_path).alias("name"))
-        .where(F.col("key").isNotNull() & F.col("ts").isNotNull())
-    )
+    found = changes.where(F.col("table").isin([p[0] for p in PARENTS]) & F.col("ts").isNotNull())
 
+    def of_each(value: Callable[[str, str], Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("table") == table, value(key, name)) for table, key, name, *_ in PARENTS])
 
-def _as_of_name(skus: DataFrame, parents: DataFrame, key_col: str, out_col: str) -> DataFrame:
-    """Attach the parent name current at each SKU change: among the parent's changes whose
+    key, name = of_each(lambda key, _: J.integer(d, key)), of_each(lambda _, name: J.text(d, name))
+    return found.select(F.col("table").alias("parent"), key.alias("key"), *_POSITION, "received_at", "ts", name.alias("name")).where(F.col("key").isNotNull())
+
+
+def with_parent_names(skus: DataFrame, parents: DataFrame, known_at: str | None = None) -> DataFrame:
+    """Attach the parent names current at each SKU change: among a parent's changes whose
     envelope ``ts`` is at or before the SKU change's ``ts``, the one with the greatest
-    position, as the parent's own dimension would keep it.
+    position, as the parent's own dimension would keep it. With ``known_at``, a time column
+    of ``skus``, only changes count that had arrived by then.
 
     Each parent is one row holding its few changes, so a parent with very many SKUs is a
     plain join key that Spark can broadcast or split.
     """
-    change = F.struct("msg_partition", "msg_offset", "pos", "name", "ts")
-    history = parents.groupBy(F.col("key").alias(key_col)).agg(F.collect_list(change).alias("_changes"))
-    known = F.filter("_changes", lambda c: c.ts <= F.col("ts"))
-    return skus.join(history, key_col, "left").withColumn(out_col, F.array_max(known)["name"]).drop("_changes")
+    change = F.struct(*_POSITION, "name", "ts", "received_at")
+    for table, _, _, key_col, name_col in PARENTS:
+        history = parents.where(F.col("parent") == table).groupBy(F.col("key").alias(key_col)).agg(F.collect_list(change).alias("_changes"))
+        known = F.filter("_changes", lambda c: (c.ts <= F.col("ts")) & (c.received_at <= F.col(known_at) if known_at else F.lit(True)))
+        skus = skus.join(history, key_col, "left").withColumn(name_col, F.array_max(known)["name"]).drop("_changes")
+    return skus
 
 
-def sku(changes: DataFrame) -> DataFrame:
-    """SKUs with brand, leaf-category and SPU names as they stood at each SKU's latest change."""
+def sku_rows(changes: DataFrame) -> DataFrame:
     d = F.col("data")
-    rows = of_table(changes, "sku_info").select(
+    return of_table(changes, "sku_info").select(
         *_POSITION,
+        "received_at",
         "ts",
         J.integer(d, "$.id").alias("id"),
         J.integer(d, "$.spu_id").alias("spu_id"),
@@ -144,15 +171,15 @@ def sku(changes: DataFrame) -> DataFrame:
         J.integer(d, "$.category3_id").alias("category3_id"),
         T.utc_timestamp(J.text(d, "$.create_time")).alias("create_time"),
     ).where(F.col("id").isNotNull())
-    current = latest_per_key(
-        rows, "id", ["ts", "spu_id", "price", "sku_name", "tm_id", "category3_id", "create_time"]
-    )
-    with_tm = _as_of_name(current, _parent_changes(changes, "base_trademark", "$.tm_id", "$.tm_name"), "tm_id", "tm_name")
-    with_c3 = _as_of_name(
-        with_tm, _parent_changes(changes, "base_category3", "$.id", "$.name"), "category3_id", "category3_name"
-    )
-    with_spu = _as_of_name(with_c3, _parent_changes(changes, "spu_info", "$.id", "$.spu_name"), "spu_id", "spu_name")
-    return with_spu.select(
+
+
+def sku(changes: DataFrame) -> DataFrame:
+    """SKUs with brand, leaf-category and SPU names as they stood at each SKU's latest change."""
+    return sku_of_rows(sku_rows(changes), parent_rows(changes))
+
+
+def sku_of_rows(skus: DataFrame, parents: DataFrame) -> DataFrame:
+    return with_parent_names(latest_per_key(skus, "id", SKU_VALUES), parents).select(
         "id",
         "spu_id",
         "price",
@@ -166,6 +193,17 @@ def sku(changes: DataFrame) -> DataFrame:
     )
 
 
+def skus_known_at(lines: DataFrame, skus: DataFrame, parents: DataFrame) -> DataFrame:
+    """Attach to each line the attributes of its SKU (``SKU_PARENTS``) that the SKU dimension had when the line
+    arrived: only SKU and parent changes count that were received no later than the line."""
+    change = F.struct(*_POSITION, "received_at", "ts", "spu_id", "tm_id", "category3_id")
+    history = skus.groupBy(F.col("id").alias("sku_id")).agg(F.collect_list(change).alias("_changes"))
+    current = F.array_max(F.filter("_changes", lambda c: c.received_at <= F.col("received_at")))
+    found = lines.join(history, "sku_id", "left").withColumn("_sku", current).drop("_changes")
+    found = found.select("*", *[F.col(f"_sku.{c}").alias(c) for c in ("ts", "spu_id", "tm_id", "category3_id")]).drop("_sku")
+    return with_parent_names(found, parents, "received_at").drop("ts")
+
+
 def sku_parent_renames(skus: DataFrame, trademarks: DataFrame, categories: DataFrame, spus: DataFrame) -> DataFrame:
     """SKUs whose copied brand, leaf-category or SPU name differs from the parent's current name.
 

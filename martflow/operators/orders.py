@@ -71,6 +71,7 @@ def header_rows(changes: DataFrame) -> DataFrame:
     d = F.col("data")
     rows = of_table(changes, "order_info").select(
         *_POSITION,
+        "received_at",
         J.integer(d, "$.id").alias("id"),
         J.integer(d, "$.province_id").alias("province_id"),
         J.text(d, "$.order_status").alias("order_status"),
@@ -96,6 +97,7 @@ def line_rows(changes: DataFrame) -> DataFrame:
     d = F.col("data")
     rows = of_table(changes, "order_detail").select(
         *_POSITION,
+        "received_at",
         J.integer(d, "$.id").alias("id"),
         J.integer(d, "$.order_id").alias("order_id"),
         J.integer(d, "$.sku_id").alias("sku_id"),
@@ -207,6 +209,11 @@ def header_facts(enriched: DataFrame) -> DataFrame:
     ).select(*HEADER_FACT_COLUMNS, *[c for c in enriched.columns if c.startswith("first_")])
 
 
+def document(columns: list[str]) -> Column:
+    """The columns as JSON text, times in UTC."""
+    return F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd", "timeZone": "UTC"})
+
+
 def order_documents(facts: DataFrame) -> DataFrame:
     """One JSON document per order id, keyed by the order's creation day.
 
@@ -217,10 +224,7 @@ def order_documents(facts: DataFrame) -> DataFrame:
     return facts.select(
         "create_date",
         F.col("id").alias("order_id"),
-        F.to_json(
-            F.struct(*HEADER_FACT_COLUMNS),
-            {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "dateFormat": "yyyy-MM-dd", "timeZone": "UTC"},
-        ).alias("doc"),
+        document(HEADER_FACT_COLUMNS).alias("doc"),
     )
 
 
@@ -335,7 +339,18 @@ def proportional_share(f_cents: Column, a_cents: Column, o_cents: Column) -> Col
     return floor_div(F.lit(2) * f_cents * a_cents + o_cents, F.lit(2) * o_cents)
 
 
-def allocate_payment(wide: DataFrame) -> DataFrame:
+def line_value() -> Column:
+    """``sku_price × sku_num`` of a wide row in cents."""
+    return (cents(F.col("sku_price")) * F.col("sku_num").cast(CENTS)).cast(CENTS)
+
+
+def allocated(wide: DataFrame) -> DataFrame:
+    """Per order, the sums in cents of the values and shares of its rows so far."""
+    sums = F.sum(line_value()).cast(CENTS).alias("value_before"), F.sum(cents(F.col("final_detail_amount"))).cast(CENTS).alias("share_before")
+    return wide.groupBy("order_id").agg(*sums)
+
+
+def allocate_payment(wide: DataFrame, split_before: DataFrame | None = None) -> DataFrame:
     """Split each order's paid total ``F`` across its rows, walking them by ``order_detail_id``.
 
     With list total ``O`` and row value ``a = sku_price × sku_num``, a row whose
@@ -344,6 +359,9 @@ def allocate_payment(wide: DataFrame) -> DataFrame:
     the cent, halves up.  ``O = 0`` gives NULL.  Orders are small, so the
     per-order window never gathers a large group in one task.
 
+    ``split_before`` holds the sums of rows that were split earlier, see ``allocated``; they
+    count as if they came first.
+
     The sum of the earlier shares is kept without recursion: after a closing
     row it is exactly ``F``, plus the proportional shares of the rows since
     then.  (Spark column names are case-insensitive, hence the long names.)
@@ -351,14 +369,17 @@ def allocate_payment(wide: DataFrame) -> DataFrame:
     w = Window.partitionBy("order_id").orderBy("order_detail_id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    value = (cents(F.col("sku_price")) * F.col("sku_num").cast(CENTS)).cast(CENTS)
+    if split_before is None:
+        step = wide.withColumns({c: F.lit(0).cast(CENTS) for c in ("value_before", "share_before")})
+    else:
+        step = wide.join(split_before, "order_id", "left").fillna(0, ["value_before", "share_before"])
     step = (
-        wide.withColumn("_value", value)
+        step.withColumn("_value", line_value())
         .withColumn("_list_total", cents(F.col("original_total_amount")))
         .withColumn("_paid_total", cents(F.col("final_total_amount")))
     )
     step = step.withColumn("_value_upto", F.sum("_value").over(upto).cast(CENTS))
-    step = step.withColumn("_closes", F.col("_value").isNotNull() & (F.col("_value_upto") == F.col("_list_total")))
+    step = step.withColumn("_closes", F.col("_value").isNotNull() & (F.col("value_before") + F.col("_value_upto") == F.col("_list_total")))
     step = step.withColumn(
         "_prop",
         F.when(
@@ -374,7 +395,7 @@ def allocate_payment(wide: DataFrame) -> DataFrame:
     open_before = F.col("_open_upto") - F.col("_open_prop")
     earlier = F.when(
         F.col("_open_at_close").isNotNull(), F.col("_paid_total") + open_before - F.col("_open_at_close")
-    ).otherwise(open_before)
+    ).otherwise(F.col("share_before") + open_before)
     share = (
         F.when(F.col("_list_total") == 0, F.lit(None))
         .when(F.col("_closes"), F.col("_paid_total") - earlier)
@@ -383,7 +404,7 @@ def allocate_payment(wide: DataFrame) -> DataFrame:
     result = step.withColumn("final_detail_amount", (share.cast(CENTS) / F.lit(100)).cast(MONEY))
     return result.drop(
         "_value", "_list_total", "_paid_total", "_value_upto", "_closes", "_prop", "_open_prop", "_open_upto",
-        "_open_at_close",
+        "_open_at_close", "value_before", "share_before",
     )
 
 

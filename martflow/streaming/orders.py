@@ -1,19 +1,14 @@
-"""Streaming order jobs, layered like the batch warehouse: dimension changes, flagged headers,
-the header-line join, the payment split and the live hourly amount.
-
-* ``log_dimension_changes``: the routed changes that dimensions are built from, as a keyed
-  table; a micro-batch that needs dimensions sees the values current at that moment.
-* ``flag_first_orders``: each order header once, beside a buyer table with everyone's first order.
-* ``join_order_lines``: join flagged headers and order lines whose creation
-  times lie within 20 seconds, after dropping replays within ten minutes of the
-  first delivery, and enrich each pair with current dimension values.
-* ``allocate_payments``: split each order's paid total across its rows as they
-  arrive, with per-order running sums forgotten ten minutes after the last row.
-* ``order_amount_hourly_live``: a served (dt, hr) amount table kept current.
-
-Every stage writes an idempotent sink (file sink, per-batch folders or a keyed table), so a
-retried micro-batch never duplicates rows and every stage resumes from its
-checkpoint.
+"""Streaming order jobs over routed changes of the shop databases.
+
+* ``keep_dimensions``: provinces, users, SKUs and what SKUs belong to, as tables that grow by what changes.
+* ``fan_out_headers``: each order's buyer status, document and published header.
+* ``publish_lines``: each order line once, with what was known of its SKU when it arrived.
+* ``join_orders``: the wide order-line table with the payment split, and paid amounts per hour.
+* ``allocate_payments``: the payment split alone, for pairs that another job has joined.
+
+All but the last keep what they must remember as tables on disk, see ``streaming.outputs``. Nothing expires there,
+so an order joins its lines however late either comes. Rows lie by day, and a micro-batch reads
+only the days that its own rows fall on.
 """
 
 from __future__ import annotations
@@ -22,18 +17,18 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martflow.functions import json as J
 from martflow.functions import timeparts as T
 from martflow.operators import cdc, dimensions as D, metrics as M, orders as O
-from martflow.streaming import keyed, sinks
-
-DIMENSION_TABLES = ["base_province", "base_trademark", "base_category3", "spu_info", "sku_info", "user_info"]
+from martflow.streaming import sinks
+from martflow.streaming.outputs import Batch, Outputs, Table, one_each
 
-REPLAY_HORIZON = "10 minutes"
+POSITION = "msg_partition int, msg_offset long, pos int"
+ARRIVAL = f"received_at timestamp, {POSITION}"
 STATE_LIFETIME_MS = 10 * 60 * 1000
 
 
@@ -46,193 +41,244 @@ def routed_changes(maxwell: list[DataFrame], canal: list[DataFrame]) -> DataFram
     return out
 
 
-# ---- dimension changes ----------------------------------------------------------------
+def _columns(schema: str) -> list[str]:
+    """The names in a list of columns without nested types."""
+    return [column.split()[0] for column in schema.replace("(16,2)", "").split(",")]
 
-# Of these tables only each row's latest usable change counts. SKUs copy the names of their
-# parents as of each SKU change, so the parent tables keep their whole, small history.
-LATEST_ONLY = ["base_province", "sku_info", "user_info"]
 
+# ---- dimensions -----------------------------------------------------------------------
 
-def log_dimension_changes(changes: DataFrame, log_dir: str, checkpoint: str) -> None:
-    """Keep the changes that the dimension builders can still use, as a keyed table.
+# SKUs copy the names of their parents as of each SKU change, so these tables keep their whole, small history.
+_HISTORIES = {
+    "sku": Table(
+        f"id long, {ARRIVAL}, ts long, spu_id long, price decimal(16,2), sku_name string, tm_id long, category3_id long, create_time timestamp",
+        DataFrame.distinct,
+    ),
+    "parent": Table(f"parent string, key long, {ARRIVAL}, ts long, name string", DataFrame.distinct),
+}
+_DIMENSIONS = _HISTORIES | {
+    "province": Table(f"id long, {POSITION}, name string, area_code string, iso_code string", one_each(F.max, "id")),
+    "user": Table(f"id long, {POSITION}, user_level string, birthday date, gender string", one_each(F.max, "id")),
+}
 
-    Where only the latest change counts, changes that its builder rejects (no integer id; for
-    users also no valid birthday) are left out, so dimensions equal those built from all changes.
-    A micro-batch rewrites only the buckets of the rows it changes.
-    """
-    id_, position = J.integer(F.col("data"), "$.id"), F.concat_ws(":", "source", "msg_partition", "msg_offset", "pos")
-    latest = F.col("table").isin(LATEST_ONLY)
-    usable = id_.isNotNull() & ((F.col("table") != "user_info") | T.utc_date(J.text(F.col("data"), "$.birthday")).isNotNull())
-    rows = changes.where(F.col("table").isin(DIMENSION_TABLES)).where(~latest | usable).select(
-        "msg_partition", "msg_offset", "pos", "source", "type", "ts", J.to_text(F.col("data")).alias("data_json"),
-        "table", F.when(latest, id_.cast("string")).otherwise(position).alias("entity"),
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keyed.upsert(batch, log_dir, batch_id, "bucket", ["table", "entity"], F.max)
+def _add_skus(changes: DataFrame, batch: Batch) -> None:
+    batch.add("sku", D.sku_rows(changes))
+    batch.add("parent", D.parent_rows(changes))
+
+
+def keep_dimensions(changes: DataFrame, folder: str, checkpoint: str) -> Dimensions:
+    """Keep the dimensions current. A micro-batch writes the rows that it changes, however many there are."""
+
+    def step(rows: DataFrame, batch: Batch) -> None:
+        _add_skus(rows, batch)
+        batch.add("province", D.province_rows(rows))
+        batch.add("user", D.valid_users(rows))
+
+    names = ["base_province", "user_info", "sku_info", *[p[0] for p in D.PARENTS]]
+    kept = Dimensions(changes.sparkSession, folder)
+    kept.tables.follow(changes.where(F.col("table").isin(names)), step, checkpoint)
+    return kept
 
-    sinks.write_batches(rows.withColumn("bucket", keyed.bucket("table", "entity")), write, checkpoint)
 
+class Dimensions:
+    """The dimensions as they stand each time they are asked for."""
 
-def read_dimension_changes(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The kept changes as routed change rows, ready for the dimension builders."""
-    log = keyed.read(spark, log_dir, "bucket")
-    if log is None:
-        schema = "source string, msg_partition int, msg_offset long, pos int, table string, type string, ts long, data_json string"
-        log = spark.createDataFrame([], schema)
-    return log.withColumn("data", J.parse("data_json")).select(*cdc.ROUTED_COLUMNS)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.tables = Outputs(spark, folder, _DIMENSIONS)
 
+    def province(self) -> DataFrame:
+        return self.tables.read("province").drop(*_columns(POSITION))
 
-# ---- first-order flag -----------------------------------------------------------------
+    def user(self, as_of: str) -> DataFrame:
+        return D.with_age_and_gender(self.tables.read("user"), as_of)
 
-_HEADER_VALUES = [
-    "user_id", "province_id", "order_status", "final_total_amount", "benefit_reduce_amount", "original_total_amount",
-    "feight_fee", "create_time",
-]
-FLAGGED_HEADER_SCHEMA = (
-    "id long, msg_partition int, msg_offset long, pos int, user_id long, province_id long, order_status string, "
-    "final_total_amount decimal(16,2), benefit_reduce_amount decimal(16,2), original_total_amount decimal(16,2), "
-    "feight_fee decimal(16,2), create_time timestamp, if_first_order string, batch_id long, dt date"
+    def sku(self) -> DataFrame:
+        return D.sku_of_rows(self.tables.read("sku"), self.tables.read("parent"))
+
+    def parent(self, table: str) -> DataFrame:
+        """Brands, leaf categories or SPUs (``table`` as in the feed): ``id`` and ``name``."""
+        rows = self.tables.read("parent").where(F.col("parent") == table)
+        return cdc.latest_per_key(rows.withColumnRenamed("key", "id"), "id", ["name"])
+
+
+# ---- order headers --------------------------------------------------------------------
+
+_BUYERS = Table("user_id long, create_time timestamp, id long", one_each(F.min, "user_id"))
+_PUBLISHED = (
+    f"id long, {POSITION}, province_id long, order_status string, user_id long, final_total_amount decimal(16,2), benefit_reduce_amount decimal(16,2), "
+    "original_total_amount decimal(16,2), feight_fee decimal(16,2), expire_time timestamp, create_time timestamp, operate_time timestamp, create_date date, "
+    "create_hour string, province_name string, province_area_code string, province_iso_code string, user_age_group string, user_gender string"
 )
+_HEADERS = {
+    "buyers": _BUYERS,
+    "documents": Table(f"id long, {POSITION}, user_id long, order_status string, create_date date, doc string", one_each(F.max, "id"), "create_date"),
+    "published": Table(_PUBLISHED),
+    "rejects": Table(f"{ARRIVAL}, source string, data_json string", DataFrame.distinct),
+}
+
+
+def header_outputs(spark: SparkSession, folder: str) -> Outputs:
+    """What ``fan_out_headers`` keeps: ``buyers``, ``documents``, ``published`` and ``rejects``."""
+    return Outputs(spark, folder, _HEADERS)
+
+
+def fan_out_headers(changes: DataFrame, dimensions: Dimensions, folder: str, checkpoint: str, as_of: str) -> Outputs:
+    """Write every order header to three places that stay in step, and unusable ones to a fourth.
 
+    ``buyers`` has each user's first order; an older order that arrives later takes its place. ``documents`` has one
+    document for each order, from its latest change, under the day it was created; an order that moves to another
+    day leaves nothing behind, so a day's documents are those left after the merge. ``published`` gets the latest
+    state of each order in a micro-batch, with the province and user attributes of that moment.
+    An order is taken to keep its user and creation time where buyers are concerned.
+    """
 
-def with_first_order_flag(orders: DataFrame, buyers_dir: str, id_col: str = "id") -> DataFrame:
+    def step(rows: DataFrame, batch: Batch) -> None:
+        headers = O.header_rows(rows)
+        valid = headers.where("valid")
+        position, values = _columns(POSITION), O.HEADER_VALUES
+        latest = one_each(F.max, "id")(valid.select("id", *position, *values))
+        enriched = O.enrich_headers(latest, dimensions.province(), dimensions.user(as_of))
+        created = F.col("create_time")
+        published = batch.add("published", enriched.withColumns({"create_date": T.date_of_timestamp(created), "create_hour": T.hour_of_timestamp(created)}))
+        batch.add("documents", published.withColumn("doc", O.document([c for c in published.columns if c not in position])))
+        batch.add("buyers", valid)
+        broken = headers.where(~F.coalesce("valid", F.lit(False))).select(*position)
+        batch.add("rejects", rows.join(broken, position, "left_semi").where(F.col("table") == "order_info").withColumn("data_json", J.to_text(F.col("data"))))
+
+    kept = header_outputs(changes.sparkSession, folder)
+    kept.follow(changes.where(F.col("table") == "order_info"), step, checkpoint)
+    return kept
+
+
+def with_first_order_flag(orders: DataFrame, buyers: DataFrame, id_col: str = "id") -> DataFrame:
     """The orders with ``if_first_order`` as the buyer table has it now."""
-    buyers = keyed.read(orders.sparkSession, buyers_dir, "bucket")
-    return orders if buyers is None else O.flag_first_orders(orders, buyers.withColumnRenamed("id", "first_order_id"), id_col)
+    return O.flag_first_orders(orders, buyers.select("user_id", F.col("id").alias("first_order_id")), id_col)
+
+
+# ---- order lines ----------------------------------------------------------------------
+
+_LINE_VALUES = "order_id long, sku_id long, order_price decimal(16,2), sku_num long, sku_name string, create_time timestamp, dt date"
+_SKU_VALUES = "spu_id long, tm_id long, category3_id long, spu_name string, tm_name string, category3_name string"
+_LINES = _HISTORIES | {
+    "lines": Table(f"id long, {ARRIVAL}, {_LINE_VALUES}, {_SKU_VALUES}", one_each(F.min, "id"), "dt"),
+    "rejects": Table(f"{ARRIVAL}, source string, data_json string", DataFrame.distinct),
+}
+
 
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.where("valid").withColumn("dt", T.date_of_timestamp(F.col("create_time")))
 
-def flag_first_orders(trade_changes: DataFrame, out_dir: str, buyers_dir: str, checkpoint: str) -> DataFrame:
-    """Each order header once, with ``if_first_order``, beside a table of each buyer's first order.
 
-    A header carries its earliest change of the micro-batch that first brings the order. An
-    order that arrives after later ones of its buyer takes the flag over: rows already written keep
-    the flag they had, so readers ask ``with_first_order_flag``, as the result here does.
+def _days(rows: list[DataFrame], around_seconds: int = 0) -> list:
+    """The days on which rows were created, and those that begin or end within some seconds of them."""
+    around = F.make_dt_interval(secs=F.lit(around_seconds))
+    days = F.explode(F.array(*[T.date_of_timestamp(t) for t in (F.col("create_time") - around, F.col("create_time") + around)]))
+    times = rows[0].select("create_time")
+    for more in rows[1:]:
+        times = times.union(more.select("create_time"))
+    return [r[0] for r in times.select(days).distinct().collect()]
 
-    Orders and buyers are reduced to one row each before any join, so no buyer is too busy. Later
-    changes of an order are found by looking up the days of the batch's orders in earlier batches.
+
+def publish_lines(changes: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Publish each valid order line once, as it first arrived, with the SKU attributes known at that time.
+
+    ``changes`` holds order lines and the catalogue. The catalogue may run ahead of the lines but not lag behind
+    them: a line sees the SKU and parent changes that were received no later than itself, so the result does not
+    depend on where the stream is cut into micro-batches.
     """
-    headers = O.header_rows(trade_changes).where("valid")
-    headers = headers.select("id", "msg_partition", "msg_offset", "pos", *_HEADER_VALUES)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark, values = batch.sparkSession, [c for c in batch.columns if c != "id"]
-        fresh = batch.groupBy("id").agg(F.min(F.struct(*values)).alias("_first")).select("id", "_first.*")
-        fresh = fresh.withColumn("dt", T.date_of_timestamp(F.col("create_time")))
-        earlier = sinks.read_batch_folders_before(spark, out_dir, batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("dt", "id"), ["dt", "id"], "left_anti")
-        buyers = batch.select("user_id", "create_time", "id", keyed.bucket("user_id").alias("bucket"))
-        keyed.upsert(buyers, buyers_dir, batch_id, "bucket", ["user_id"], F.min)
-        sinks.write_batch_folder(with_first_order_flag(fresh, buyers_dir), out_dir, batch_id, "dt")
+    def step(rows: DataFrame, batch: Batch) -> None:
+        _add_skus(rows, batch)
+        every = O.line_rows(rows)
+        lines = _with_day(every)
+        fresh = one_each(F.min, "id")(lines.select("id", *_columns(ARRIVAL), *_columns(_LINE_VALUES)))
+        fresh = fresh.join(batch.known("lines", _days([lines])).select("id"), "id", "left_anti")
+        batch.add("lines", D.skus_known_at(fresh, batch.so_far("sku"), batch.so_far("parent")))
+        position = _columns(POSITION)
+        broken = every.where(~F.coalesce("valid", F.lit(False))).select(*position)
+        batch.add("rejects", rows.join(broken, position, "left_semi").where(F.col("table") == "order_detail").withColumn("data_json", J.to_text(F.col("data"))))
 
-    sinks.write_batches(headers, write, checkpoint)
-    return with_first_order_flag(sinks.read_batch_folders(trade_changes.sparkSession, out_dir), buyers_dir)
+    kept = Outputs(changes.sparkSession, folder, _LINES)
+    kept.follow(changes.where(F.col("table").isin("order_detail", "sku_info", *[p[0] for p in D.PARENTS])), step, checkpoint)
+    return kept.read("lines").select("id", *[c for c in _columns(_LINE_VALUES) if c != "dt"], *_columns(_SKU_VALUES))
 
 
-# ---- header-line join -----------------------------------------------------------------
+# ---- wide order lines -----------------------------------------------------------------
 
+WIDE_SCHEMA = (
+    "order_detail_id long, order_id long, order_status string, create_time timestamp, user_id long, "
+    "sku_id long, sku_price decimal(16,2), sku_num long, sku_name string, benefit_reduce_amount decimal(16,2), "
+    "feight_fee decimal(16,2), original_total_amount decimal(16,2), final_total_amount decimal(16,2), "
+    "final_detail_amount decimal(16,2), if_first_order string, province_name string, "
+    "province_area_code string, user_age_group string, user_gender string, dt date, spu_id long, tm_id long, "
+    "category3_id long, spu_name string, tm_name string, category3_name string"
+)
+_ORDER_VALUES = (
+    "province_id long, order_status string, user_id long, final_total_amount decimal(16,2), benefit_reduce_amount decimal(16,2), "
+    "original_total_amount decimal(16,2), feight_fee decimal(16,2), create_time timestamp, dt date"
+)
 
-def _enrich_pairs(pairs: DataFrame, changes: DataFrame, as_of: str) -> DataFrame:
-    """Add province, user and SKU attributes current in ``changes`` (left joins on small dimensions)."""
-    prov = D.province(changes).select(
-        F.col("id").alias("province_id"),
-        F.col("name").alias("province_name"),
-        F.col("area_code").alias("province_area_code"),
-    )
-    usr = D.user(changes, as_of).select(
-        F.col("id").alias("user_id"),
-        F.col("age_group").alias("user_age_group"),
-        F.col("gender_name").alias("user_gender"),
-    )
-    sku = D.sku(changes).select(
-        F.col("id").alias("sku_id"), "spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name"
+
+def _hourly(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("dt", "hr").agg(F.sum("order_amount").cast(M.AMOUNT).alias("order_amount"))
+
+
+_WIDE = {
+    "buyers": _BUYERS,
+    "headers": Table(f"id long, {ARRIVAL}, {_ORDER_VALUES}", one_each(F.min, "id"), "dt"),
+    "lines": Table(f"id long, {ARRIVAL}, {_LINE_VALUES}", one_each(F.min, "id"), "dt"),
+    "wide": Table(WIDE_SCHEMA, by="dt"),
+    "hours": Table(f"dt date, hr string, order_amount {M.AMOUNT}", _hourly),
+}
+
+
+def _paired(headers: DataFrame, lines: DataFrame, within_seconds: int) -> DataFrame:
+    """Lines with the header of their order, created at most that many seconds apart."""
+    own = lines.select(
+        "order_id", F.col("id").alias("order_detail_id"), F.col("create_time").alias("line_time"), "sku_id", F.col("order_price").alias("sku_price"), "sku_num", "sku_name"
     )
-    enriched = pairs.join(prov, "province_id", "left").join(usr, "user_id", "left").join(sku, "sku_id", "left")
-    return enriched.select(*[c for c in O.WIDE_COLUMNS if c != "final_detail_amount"])
-
-
-PAIR_VALUES = [
-    "order_id", "order_status", "create_time", "user_id", "province_id", "sku_id", "sku_price", "sku_num",
-    "sku_name", "benefit_reduce_amount", "feight_fee", "original_total_amount", "final_total_amount",
-    "if_first_order", "dt",
-]
-
-
-def join_order_lines(
-    headers: DataFrame,
-    trade_changes: DataFrame,
-    dimension_log: str,
-    out_dir: str,
-    checkpoint: str,
-    as_of: str,
-    within_seconds: int = 20,
-) -> DataFrame:
-    """Header-line pairs within ``within_seconds`` of creation, replays dropped, enriched per batch.
-
-    ``headers`` is the flagged-header stream.  Lines keep only their first
-    delivery for ten minutes of event time; the join state of a side is dropped
-    once the watermark passes its creation time plus the time bound.  When one
-    micro-batch pairs a line with several versions of its header, the pair with
-    the earliest header change by position is kept, so the header carries its
-    values as at creation; a pair replayed in a later batch is dropped by the
-    payment split, which remembers the lines of each open order.  Dimensions
-    are rebuilt from the change log when each micro-batch is written, so a pair
-    carries the values current at that moment.
+    pairs = own.join(headers.drop(*_columns(ARRIVAL)).withColumnRenamed("id", "order_id"), "order_id")
+    return pairs.where(F.abs(F.unix_seconds("line_time") - F.unix_seconds("create_time")) <= within_seconds).drop("line_time")
+
+
+def _enriched(pairs: DataFrame, dimensions: Dimensions, as_of: str) -> DataFrame:
+    sku = dimensions.sku().select(F.col("id").alias("sku_id"), *D.SKU_PARENTS)
+    return O.enrich_headers(pairs, dimensions.province(), dimensions.user(as_of)).join(sku, "sku_id", "left")
+
+
+def join_orders(changes: DataFrame, dimensions: Dimensions, folder: str, checkpoint: str, as_of: str, within_seconds: int = 20) -> Outputs:
+    """Join order lines with their headers, split each order's payment and append the wide rows.
+
+    Both sides wait on disk, by day, for as long as it takes. A pair is written by the micro-batch that brings
+    the later of its two rows. Of an order or line that arrives repeatedly the first arrival counts. A micro-batch
+    looks at all days within twice the time bound of its rows. That covers every version of a row that could
+    pair with the same partner, so no line is written twice. Payments go on from the sums of the order's wide rows.
+
+    ``wide`` holds the rows without a valid first-order flag, as that can still change: read them with ``wide_rows``.
+    ``hours`` holds the paid amount per day and hour.
     """
-    h = (
-        headers.withWatermark("create_time", REPLAY_HORIZON)
-        .select(
-            F.struct("msg_partition", "msg_offset", "pos").alias("header_position"),
-            F.col("id").alias("order_id"),
-            "order_status",
-            "create_time",
-            "user_id",
-            "province_id",
-            "benefit_reduce_amount",
-            "feight_fee",
-            "original_total_amount",
-            "final_total_amount",
-            "if_first_order",
-        )
-    )
-    lines = (
-        O.line_rows(trade_changes)
-        .where(F.col("valid"))
-        .select(
-            F.col("id").alias("order_detail_id"),
-            F.col("order_id").alias("line_order_id"),
-            F.col("create_time").alias("line_time"),
-            "sku_id",
-            F.col("order_price").alias("sku_price"),
-            "sku_num",
-            "sku_name",
-        )
-        .withWatermark("line_time", REPLAY_HORIZON)
-        .dropDuplicatesWithinWatermark(["order_detail_id"])
-    )
-    bound = F.expr(f"INTERVAL {int(within_seconds)} SECONDS")
-    pairs = lines.join(
-        h,
-        (F.col("line_order_id") == F.col("order_id"))
-        & (F.col("line_time") >= F.col("create_time") - bound)
-        & (F.col("line_time") <= F.col("create_time") + bound),
-        "inner",
-    ).select(
-        "order_detail_id", "order_id", "order_status", "create_time", "user_id", "province_id", "sku_id",
-        "sku_price", "sku_num", "sku_name", "benefit_reduce_amount", "feight_fee", "original_total_amount",
-        "final_total_amount", "if_first_order", T.date_of_timestamp(F.col("create_time")).alias("dt"),
-        "header_position",
-    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.groupBy("order_detail_id").agg(F.min(F.struct("header_position", *PAIR_VALUES)).alias("_p"))
-        firsts = earliest.select("order_detail_id", *[F.col(f"_p.{c}").alias(c) for c in PAIR_VALUES])
-        changes = read_dimension_changes(batch.sparkSession, dimension_log)
-        sinks.write_batch_folder(_enrich_pairs(firsts, changes, as_of), out_dir, batch_id)
+    def step(rows: DataFrame, batch: Batch) -> None:
+        headers, lines = _with_day(O.header_rows(rows)), _with_day(O.line_rows(rows))
+        batch.add("buyers", headers)
+        days = _days([headers, lines], 2 * within_seconds)
+        old_headers, old_lines = batch.known("headers", days), batch.known("lines", days)
+        new_headers = batch.add("headers", headers.join(old_headers.select("id"), "id", "left_anti"))
+        new_lines = batch.add("lines", lines.join(old_lines.select("id"), "id", "left_anti"))
+        pairs = _paired(new_headers.unionByName(old_headers), new_lines, within_seconds).unionByName(_paired(new_headers, old_lines, within_seconds))
+        enriched = _enriched(pairs, dimensions, as_of).withColumns({"final_detail_amount": F.lit(None).cast(O.MONEY), "if_first_order": F.lit(None).cast("string")})
+        written = batch.add("wide", O.allocate_payment(enriched, O.allocated(batch.known("wide", days))))
+        batch.add("hours", M.amount_by_hour(written))
+
+    kept = Outputs(changes.sparkSession, folder, _WIDE)
+    kept.follow(changes.where(F.col("table").isin("order_info", "order_detail")), step, checkpoint)
+    return kept
+
 
-    sinks.write_batches(pairs, write, checkpoint)
-    return sinks.read_batch_folders(trade_changes.sparkSession, out_dir)
+def wide_rows(kept: Outputs) -> DataFrame:
+    """The wide table of ``join_orders`` with the first-order flag as it stands now."""
+    return with_first_order_flag(kept.read("wide"), kept.read("buyers"), "order_id").select(*O.WIDE_COLUMNS)
 
 
 # ---- payment split --------------------------------------------------------------------
@@ -285,19 +331,8 @@ def _split_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
     yield batch[O.WIDE_COLUMNS]
 
 
-WIDE_SCHEMA = (
-    "order_detail_id long, order_id long, order_status string, create_time timestamp, user_id long, "
-    "sku_id long, sku_price decimal(16,2), sku_num long, sku_name string, benefit_reduce_amount decimal(16,2), "
-    "feight_fee decimal(16,2), original_total_amount decimal(16,2), final_total_amount decimal(16,2), "
-    "final_detail_amount decimal(16,2), if_first_order string, province_name string, "
-    "province_area_code string, user_age_group string, user_gender string, dt date, spu_id long, tm_id long, "
-    "category3_id long, spu_name string, tm_name string, category3_name string"
-)
-
-
-# Header-line pairs before the split, and as written by ``join_order_lines`` (one folder per batch).
+# Header-line pairs before the split.
 JOINED_SCHEMA = WIDE_SCHEMA.replace("final_detail_amount decimal(16,2), ", "")
-PAIR_SCHEMA = JOINED_SCHEMA + ", batch_id long"
 
 
 def allocate_payments(joined: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
@@ -321,19 +356,3 @@ def allocate_payments(joined: DataFrame, out_dir: str, checkpoint: str) -> DataF
     finally:
         conf.set(name, before)
     return joined.sparkSession.read.parquet(out_dir)
-
-
-# ---- live hourly amount ---------------------------------------------------------------
-
-
-def order_amount_hourly_live(wide: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Served (dt, hr) paid-amount table, updated by every micro-batch of the wide stream."""
-
-    def serve(batch: DataFrame, batch_id: int) -> None:
-        def total(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("dt", "hr").agg(F.sum("order_amount").cast("decimal(26,2)").alias("order_amount"))
-
-        keyed.write(M.amount_by_hour(batch), out_dir, batch_id, "dt", total)
-
-    sinks.write_batches(wide, serve, checkpoint)
-    return keyed.read(wide.sparkSession, out_dir, "dt").select("dt", "hr", "order_amount")
