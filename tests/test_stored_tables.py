@@ -1,8 +1,7 @@
-"""Keyed tables and stored days, on rows made up for the test."""
+"""Stored days, routed folders and derived tables, on rows made up for the test."""
 
 from __future__ import annotations
 
-import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -11,34 +10,7 @@ from pyspark.sql import functions as F
 from martflow.operators import cdc, orders as O
 from martflow.plans import sales, warehouse
 from martflow.sources import storage, tables
-from martflow.streaming import keyed, orders as live
-
-
-def test_upsert_keeps_one_row_a_key_and_can_be_repeated(spark, tmp_path):
-    folder = str(tmp_path / "table")
-    batches = [[("a", 1, 5), ("b", 1, 7)], [("a", 1, 3), ("c", 2, 1)], [], [("a", 1, 4), ("a", 1, 4)], [("b", 1, 2)]]
-    for k, rows in enumerate(batches):
-        for _ in range(2):  # a batch that failed after writing comes again
-            keyed.upsert(spark.createDataFrame(rows, "name string, part int, value int"), folder, k, "part", ["name"], F.min)
-    assert sorted((r.name, r.part, r.value) for r in keyed.read(spark, folder, "part").collect()) == [("a", 1, 3), ("b", 1, 2), ("c", 2, 1)]
-    assert keyed.read(spark, str(tmp_path / "none"), "part") is None
-
-
-def _orders(spark, folder: str, rows: list[tuple[int, int, str, str]], offset: int) -> None:
-    data = [{"id": i, "user_id": u, "create_time": t, "order_status": s, "final_total_amount": 1} for i, u, t, s in rows]
-    payloads = [json.dumps({"database": "shop", "table": "order_info", "type": "insert", "ts": 1, "data": d}) for d in data]
-    sent = [(0, offset + k, datetime(2025, 11, 1), p) for k, p in enumerate(payloads)]
-    spark.createDataFrame(sent, "msg_partition int, msg_offset long, received_at timestamp, payload string").coalesce(1).write.mode("append").parquet(folder)
-
-
-def test_an_earlier_order_that_arrives_later_takes_the_flag(spark, tmp_path):
-    landing = str(tmp_path / "in")
-    _orders(spark, landing, [(5, 1, "2025-11-03 10:00:00", "1001"), (6, 2, "2025-11-03 11:00:00", "1001")], 0)
-    _orders(spark, landing, [(5, 1, "2025-11-03 10:00:00", "1002"), (4, 1, "2025-11-02 09:00:00", "1001")], 2)
-    messages = tables.stream_messages(spark, landing, max_files_per_trigger=1)
-    changes = live.routed_changes([cdc.decode_envelopes(messages, tables.TRADE_FEED)], [])
-    out = live.flag_first_orders(changes, *(str(tmp_path / x) for x in ("headers", "buyers", "checkpoint")))
-    assert sorted((r.id, r.order_status, r.if_first_order) for r in out.collect()) == [(4, "1001", "1"), (5, "1001", "0"), (6, "1001", "1")]
+from martflow.streaming import orders as live
 
 
 def test_only_days_present_are_replaced(spark, tmp_path):
