@@ -73,10 +73,10 @@ def maxwell_changes(decoded: DataFrame) -> DataFrame:
     )
 
 
-def canal_changes(decoded: DataFrame) -> DataFrame:
-    """Routed Canal rows: one per element of ``data`` of an ``INSERT`` message."""
+def canal_changes(decoded: DataFrame, types: tuple[str, ...] = ("INSERT",)) -> DataFrame:
+    """Routed Canal rows: one per element of ``data`` of a message of these types."""
     env = F.col("envelope")
-    inserts = decoded.where(F.col("ok") & (F.col("type") == F.lit("INSERT")) & J.is_array(env, "$.data"))
+    inserts = decoded.where(F.col("ok") & F.col("type").isin(*types) & J.is_array(env, "$.data"))
     return inserts.select(
         "source",
         "msg_partition",

@@ -21,6 +21,8 @@ CENTS = "decimal(38,0)"
 
 _POSITION = ["msg_partition", "msg_offset", "pos"]
 
+ORDER_CREATED, ORDER_PAID, ORDER_CANCELLED, ORDER_DONE = "1001", "1002", "1003", "1004"
+
 HEADER_VALUES = [
     "province_id",
     "order_status",
@@ -141,6 +143,21 @@ def header_states(headers: DataFrame) -> DataFrame:
     )
 
 
+def lifecycle(headers: DataFrame, as_of: str) -> DataFrame:
+    """When each order was paid, cancelled and done, and whether it was overdue by ``as_of`` (a UTC date).
+
+    ``headers`` must hold updates too. A step's time is the earliest ``operate_time`` among the changes with its status.
+    """
+    times = {"paid_time": ORDER_PAID, "cancelled_time": ORDER_CANCELLED, "done_time": ORDER_DONE}
+    reached = [F.min(F.when(F.col("order_status") == status, F.col("operate_time"))).alias(name) for name, status in times.items()]
+    last = F.max(_packed(["user_id", "create_time", "order_status", "expire_time"])).alias("last")
+    overdue = (F.col("last.order_status") == ORDER_CREATED) & (F.unix_seconds("last.expire_time") < F.unix_date(F.lit(as_of).cast("date")) * T.SEC_PER_DAY)
+    return headers.where("valid").groupBy("id").agg(last, *reached).select(
+        "id", "last.user_id", "last.create_time", "last.order_status", *times,
+        (F.unix_seconds("paid_time") - F.unix_seconds("last.create_time")).alias("seconds_to_pay"), F.coalesce(overdue, F.lit(False)).alias("overdue"),
+    )
+
+
 def first_orders(states: DataFrame) -> DataFrame:
     """Buyer status: per user, the order with the smallest ``(create_time, id)``."""
     return states.groupBy("user_id").agg(F.min(F.struct("create_time", "id")).alias("_f")).select(

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import logs as L
 from martflow.operators import metrics as M
+from martflow.operators import sessions
 from martflow.plans import settings as S
-from martflow.sources import tables
+from martflow.sources import storage, tables
+from martflow.streaming import logs as live
 
 
 def decoded_logs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -17,13 +21,13 @@ def decoded_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def app_log_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid log lines, one per broker position, classified as start or event logs."""
-    messages = L.distinct_messages(tables.read_messages(spark, base_dir, tables.APP_LOGS))
+    messages = tables.read_distinct_messages(spark, base_dir, tables.APP_LOGS)
     return L.archive_rows(L.decode_logs(messages))
 
 
 def log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that cannot be decoded, with the reason, so nothing is lost silently."""
-    messages = L.distinct_messages(tables.read_messages(spark, base_dir, tables.APP_LOGS))
+    messages = tables.read_distinct_messages(spark, base_dir, tables.APP_LOGS)
     return L.reject_rows(L.decode_logs(messages))
 
 
@@ -97,3 +101,14 @@ def approx_heavy_devices(spark: SparkSession, base_dir: str, share: float = 0.00
     per_device = positions.groupBy("mid").agg(F.count(F.lit(1)).alias("lines_est"))
     total = per_device.agg(F.sum("lines_est")).scalar()
     return per_device.where(F.col("lines_est") >= total * F.lit(share)).select("mid", "lines_est")
+
+
+def app_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's logs in sessions that end at pauses of over 30 minutes."""
+    return sessions.app_sessions(decoded_logs(spark, base_dir))
+
+
+def dau_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log table loaded one arrival day at a time into a new device table, with the days each load restated."""
+    folder = f"{storage.shared_folder(spark)}/devices-{uuid.uuid4().hex}"
+    return live.load_devices(tables.read_messages(spark, base_dir, tables.APP_LOGS), folder)

@@ -163,6 +163,18 @@ def order_line_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lines(routed_changes(spark, base_dir))
 
 
+def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest valid state per order line, without its SKU's attributes."""
+    return O.line_states(O.line_rows(_trade(routed_changes(spark, base_dir))))
+
+
+def order_lifecycle(spark: SparkSession, base_dir: str, as_of: str = S.AGE_AS_OF) -> DataFrame:
+    """Each order from creation to payment, completion or cancellation."""
+    changes = routed_changes(spark, base_dir).where(F.col("source") == tables.TRADE_FEED)
+    canal = cdc.canal_changes(decoded_feed(spark, base_dir, tables.CANAL_FEED), ("INSERT", "UPDATE"))
+    return O.lifecycle(O.header_rows(changes.unionByName(canal)), as_of)
+
+
 def joined_order_lines(spark: SparkSession, base_dir: str, within_seconds: int | None) -> DataFrame:
     """Header-line pairs of the wide table, before the payment split."""
     changes = routed_changes(spark, base_dir)
