@@ -16,7 +16,11 @@ def _zero_amount():
 
 def order_amount_daily(spark: SparkSession, base_dir: str, span: tuple[str, str] = S.REPORT_SPAN) -> DataFrame:
     """Paid amount per day from the allocated line amounts; every span date gets a row."""
-    daily = W.wide_table(spark, base_dir).groupBy("dt").agg(M.amount_sum().alias("order_amount"))
+    return amounts_daily(W.wide_table(spark, base_dir), span)
+
+
+def amounts_daily(wide: DataFrame, span: tuple[str, str]) -> DataFrame:
+    daily = wide.groupBy("dt").agg(M.amount_sum().alias("order_amount"))
     return M.fill_span(daily, span, {"order_amount": _zero_amount()})
 
 
@@ -33,13 +37,17 @@ def order_amount_hour_vs_yesterday(
 
 
 def daily_summary(spark: SparkSession, base_dir: str, span: tuple[str, str] = S.REPORT_SPAN) -> DataFrame:
+    return summary(logs.daily_active_devices(spark, base_dir), W.wide_table(spark, base_dir), span)
+
+
+def summary(devices: DataFrame, wide: DataFrame, span: tuple[str, str]) -> DataFrame:
     """Three labelled rows per span date: active devices, new devices and order amount."""
     parts = [
-        ("dau", "新增日活", logs.dau_daily_total(spark, base_dir, span), "dau"),
-        ("new_mid", "新增设备", logs.new_devices_daily(spark, base_dir, span), "new_mid"),
-        ("order_amount", "新增交易额", order_amount_daily(spark, base_dir, span), "order_amount"),
+        ("dau", "新增日活", M.dau_daily_total(devices, span), "dau"),
+        ("new_mid", "新增设备", M.new_devices_daily(devices, span), "new_mid"),
+        ("order_amount", "新增交易额", amounts_daily(wide, span), "order_amount"),
     ]
-    dates = M.date_span(spark, *span)
+    dates = M.date_span(devices.sparkSession, *span)
     out = None
     for key, label, df, col in parts:
         rows = dates.join(df.select("dt", F.col(col).alias("_v")), "dt", "left").select(
