@@ -96,6 +96,7 @@ def _without(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 removed.append(0)
                 if starts.is_valid:
                     at = starts.values.to_numpy()
+                    at = at[at + window <= len(words)]  # others belong to a different text with this id
                     change = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
                     keep = np.cumsum(change)[:-1] == 0
                     removed[-1] = len(words) - int(keep.sum())
@@ -116,7 +117,8 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str
     smaller id; runs are compared in the documents as given. Words are parted by ASCII white
     space and compared as they are. Returns the id, `n_words`, `n_removed` and `kept`, the
     words left, joined by one space. A null text has no words. A document without an id keeps
-    all its words. Other columns are ignored.
+    all its words. Ids should differ: where different texts share one, each loses the words at the places
+    found in any of them. Other columns are ignored.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

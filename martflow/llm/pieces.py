@@ -165,12 +165,12 @@ def _giants(texts: DataFrame, model: bytes, chunk: int, kind: str) -> DataFrame:
 def encoded(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", giant: int = GIANT, chunk: int = CHUNK) -> DataFrame:
     """The id of every document and `ids`, as the SentencePiece library gives them for the text.
 
-    Texts of more than `giant` characters are encoded in chunks by several tasks; their
-    documents' ids must differ and not be null, or they are encoded whole. A null text has null ids.
+    Texts of more than `giant` characters are encoded in chunks by several tasks, and equal ones only once.
+    Ids can be null or repeated. A null text has null ids.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    large = F.coalesce((F.length("text") > giant) & F.col("id").isNotNull(), F.lit(False))
+    large = F.coalesce(F.length("text") > giant, F.lit(False))
 
     def whole(batches):
         for batch in slices(batches, "text"):
@@ -178,7 +178,10 @@ def encoded(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
             ids = lattice(model).library.encode([t or "" for t in rows], num_threads=1)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([i if t is not None else None for i, t in zip(ids, rows, strict=True)], pa.list_(pa.int32()))], ["id", "ids"])
 
-    return texts.where(~large).mapInArrow(whole, f"id {kind}, ids array<int>").union(_giants(texts.where(large), model, chunk, kind)).withColumnRenamed("id", id_col)
+    giants = texts.where(large).withColumn("key", F.sha2("text", 256))
+    once = _giants(giants.select(F.col("key").alias("id"), "text").dropDuplicates(["id"]), model, chunk, "string")
+    in_chunks = giants.select("id", "key").join(once.withColumnRenamed("id", "key"), "key").select("id", "ids")
+    return texts.where(~large).mapInArrow(whole, f"id {kind}, ids array<int>").union(in_chunks).withColumnRenamed("id", id_col)
 
 
 def decoded(tokens: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:

@@ -73,7 +73,8 @@ def resampled(docs: DataFrame, target: DataFrame, share: float, id_col: str = "d
     even = (F.shiftrightunsigned(F.xxhash64("id", F.lit(SEED)), 11) + 0.5) / float(1 << 53)
     place = ((F.col("log_weight") - F.log(-F.log(even))) * 1e6).cast("long")
     found = stored(texts.mapInArrow(rows, f"id {kind}, log_weight double").withColumn("place", place))
-    last = kth_largest(found, "place", -int(-share * found.count() // 1))
+    wanted_rows = -int(-share * found.count() // 1)
+    last = kth_largest(found, "place", wanted_rows) if wanted_rows else None  # a comparison with null keeps nothing
     return found.where(F.col("place") >= F.lit(last).cast("long")).select(F.col("id").alias(id_col), "log_weight")
 
 

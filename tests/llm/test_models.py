@@ -70,7 +70,7 @@ def test_odd_rows(spark):
     assert {r.doc_id: r.is_toxic for r in toxicity.toxicity(docs, labels).collect()} == {1: False, 2: False, 3: False, None: False}
     assert toxicity.without_toxic(docs, labels).columns == docs.columns
     assert {(r.doc_id, r.paragraph) for r in licences.licence_notices(docs).collect()} == {(3, 0), (3, 2)}
-    assert resampling.resampled(docs, docs.where("doc_id = 3"), 1.0).count() == 4
+    assert [resampling.resampled(docs, docs.where("doc_id = 3"), share).count() for share in (0.0, 1.0)] == [0, 4]
     none = docs.limit(0)
     assert toxicity.toxicity(none, labels.limit(0)).count() == licences.licence_notices(none).count() == resampling.resampled(none, none, 0.5).count() == 0
     assert not any(r.is_toxic for r in toxicity.toxicity(docs, labels.limit(0)).collect())

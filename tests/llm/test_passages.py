@@ -41,5 +41,11 @@ def test_no_id_keeps_all_words(spark):
     assert sorted((r.n_words, r.n_removed) for r in found) == [(0, 0), (6, 0), (6, 0)]
 
 
+def test_different_texts_with_one_id(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "x y z a b c d e f"), (2, "x y"), (2, "x y")], "doc_id long, text string")
+    found = without_repeated_passages(docs, 4).collect()
+    assert sorted((r.n_words, r.n_removed) for r in found) == [(2, 0), (2, 0), (6, 0), (9, 6)]
+
+
 def test_empty_table(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
