@@ -8,7 +8,6 @@ its paid total to the cent.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -245,28 +244,6 @@ def order_documents(facts: DataFrame) -> DataFrame:
     )
 
 
-def write_order_documents(docs: DataFrame, out_dir: str) -> None:
-    """Write documents partitioned by ``create_date``, overwriting stored ones by order id.
-
-    Only the days present are rewritten; their other documents stay.
-    """
-    try:
-        stored = docs.sparkSession.read.schema(docs.schema).parquet(out_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    else:
-        days = docs.select("create_date").distinct()
-        others = stored.join(days, "create_date", "left_semi").join(docs.select("create_date", "order_id"), ["create_date", "order_id"], "left_anti")
-        docs = docs.unionByName(others)
-    (
-        docs.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("create_date")
-        .parquet(out_dir)
-    )
-
-
 def line_states(lines: DataFrame) -> DataFrame:
     """One row per line id from its latest valid change."""
     valid = lines.where(F.col("valid"))
