@@ -128,6 +128,15 @@ def _first_start() -> Column:
     ).alias("_first")
 
 
+def device_days(decoded: DataFrame) -> DataFrame:
+    """The devices active on each day with the hour of their first start (``dt``, ``mid``, ``hr``), for counts.
+
+    A minimum over one number is a hash aggregate, where ``daily_devices`` has to sort.
+    """
+    first = start_logs(decoded).groupBy("dt", "mid").agg(F.min("ts").alias("ts"))
+    return first.select("dt", "mid", T.hour_of_millis(F.col("ts")).alias("hr"))
+
+
 def daily_devices(decoded: DataFrame, with_position: bool = False) -> DataFrame:
     """Daily active devices: one row per (dt, mid) from the device's first start that day.
 

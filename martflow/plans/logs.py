@@ -37,11 +37,11 @@ def daily_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dau_daily_total(spark: SparkSession, base_dir: str, span: tuple[str, str] = S.REPORT_SPAN) -> DataFrame:
-    return M.dau_daily_total(daily_active_devices(spark, base_dir), span)
+    return M.dau_daily_total(L.device_days(decoded_logs(spark, base_dir)), span)
 
 
 def dau_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.dau_hourly(daily_active_devices(spark, base_dir))
+    return M.dau_hourly(L.device_days(decoded_logs(spark, base_dir)))
 
 
 def dau_hour_vs_yesterday(spark: SparkSession, base_dir: str, span: tuple[str, str] = S.REPORT_SPAN) -> DataFrame:
@@ -49,7 +49,7 @@ def dau_hour_vs_yesterday(spark: SparkSession, base_dir: str, span: tuple[str, s
 
 
 def new_devices_daily(spark: SparkSession, base_dir: str, span: tuple[str, str] = S.REPORT_SPAN) -> DataFrame:
-    return M.new_devices_daily(daily_active_devices(spark, base_dir), span)
+    return M.new_devices_daily(L.device_days(decoded_logs(spark, base_dir)), span)
 
 
 def dau_by_channel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def dau_by_area_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def device_next_day_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.next_day_retention(daily_active_devices(spark, base_dir))
+    return M.next_day_retention(L.device_days(decoded_logs(spark, base_dir)))
 
 
 def late_dau_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martflow.operators import logs as L
 from martflow.operators import metrics as M
 from martflow.operators import search as Q
 from martflow.plans import logs, settings as S, warehouse as W
@@ -37,7 +38,7 @@ def order_amount_hour_vs_yesterday(
 
 
 def daily_summary(spark: SparkSession, base_dir: str, span: tuple[str, str] = S.REPORT_SPAN) -> DataFrame:
-    return summary(logs.daily_active_devices(spark, base_dir), W.wide_table(spark, base_dir), span)
+    return summary(L.device_days(logs.decoded_logs(spark, base_dir)), W.wide_table(spark, base_dir), span)
 
 
 def summary(devices: DataFrame, wide: DataFrame, span: tuple[str, str]) -> DataFrame:
