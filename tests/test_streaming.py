@@ -7,11 +7,13 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from martflow.operators import cdc
 from martflow.sources import tables
 from martflow.streaming import logs as live_logs
 from martflow.streaming import orders as live
+from martflow.streaming import routing
 from martflow.streaming.outputs import Batch
 
 NOON = datetime(2025, 11, 3, 12)
@@ -149,6 +151,17 @@ def test_three_log_outputs_cover_each_position_once(spark, tmp_path):
     assert {name: sorted(r.msg_offset for r in kept.read(name).collect()) for name in kept.tables} == {"starts": [0, 1, 5], "events": [2], "rejects": [3, 4]}
 
 
+def test_routed_changes_lie_in_a_folder_per_table(spark, tmp_path, feed):
+    feed.send(_order(1), _line(1, 1, "1.00"))
+    first = spark.read.parquet(feed.folder).coalesce(1)
+    first.withColumn("payload", F.when(F.col("msg_offset") == 0, F.col("payload")).otherwise("{broken")).withColumn("msg_offset", F.col("msg_offset") * 5).write.mode("append").parquet(feed.folder)
+    messages = tables.stream_messages(spark, feed.folder, max_files_per_trigger=1)
+    kept = routing.route_changes(messages, tables.TRADE_FEED, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert sorted((r.topic, r.msg_offset) for r in kept.read("topics").collect()) == [("ods_order_detail", 1), ("ods_order_info", 0)]
+    assert [(r.msg_offset, r.payload) for r in kept.read("rejects").collect()] == [(5, "{broken")]
+    assert (tmp_path / "out" / "topics" / "run=0-0" / "topic=ods_order_info").is_dir()
+
+
 def test_daily_loads_restate_the_days_they_touch(spark, tmp_path):
     _logs(spark, str(tmp_path / "in"), [(1, 3, _start("a", 3)), (2, 3, _start("b", 3)), (3, 3, _start("a", 9)), (4, 4, _start("a", 3, 1)), (5, 4, _start("c", 3)), (6, 4, _start("a", 4)), (7, 5, "{broken")])
     want = [(3, 3, 2, 2), (3, 9, 1, 1), (4, 3, 1, 3), (4, 4, 1, 1)]
