@@ -28,7 +28,7 @@ def decode_logs(messages: DataFrame) -> DataFrame:
 
     Output keeps ``msg_partition, msg_offset, received_at, payload`` and adds
     ``reason`` (NULL for valid lines), ``kind``, ``mid``, ``uid``, ``ar``,
-    ``ch``, ``vc``, ``page``, ``ts``, ``dt`` and ``hr``.
+    ``ch``, ``vc``, ``page``, ``ts``, ``dt``, ``hr`` and ``body``, the whole parsed object.
     """
     v = F.col("_v")
     parsed = messages.select(
@@ -53,6 +53,7 @@ def decode_logs(messages: DataFrame) -> DataFrame:
         J.text(v, "$.common.ch").alias("ch"),
         J.text(v, "$.common.vc").alias("vc"),
         J.string_value(v, "$.page.page_id").alias("page"),
+        v.alias("body"),
     )
     reason = (
         F.when(~F.col("_obj"), F.lit(REASON_BAD_JSON))
@@ -75,6 +76,7 @@ def decode_logs(messages: DataFrame) -> DataFrame:
         "ts",
         T.date_of_millis(F.col("ts")).alias("dt"),
         T.hour_of_millis(F.col("ts")).alias("hr"),
+        "body",
     )
 
 

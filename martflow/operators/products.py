@@ -1,4 +1,4 @@
-"""What is bought together, and the prices a SKU has had."""
+"""What is bought together, the prices a SKU has had, and how often it is seen and bought."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions import json as J
+from martflow.operators import logs as L
+from martflow.operators.metrics import AMOUNT
 
 BLOCK = 64
 _POSITION = ["msg_partition", "msg_offset"]
@@ -60,3 +62,24 @@ def price_history(decoded: DataFrame, lines: DataFrame) -> DataFrame:
     within = (F.col("create_time") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("create_time") < F.col("valid_to")))
     units = sold.join(prices.select("sku_id", "version", "valid_from", "valid_to"), "sku_id").where(within).groupBy("sku_id", "version").agg(F.sum("sku_num").alias("units"))
     return prices.join(units, ["sku_id", "version"], "left").fillna(0, ["units"])
+
+
+def daily_funnel(decoded: DataFrame, wide: DataFrame) -> DataFrame:
+    """Per day and SKU, how often it was shown in lists and opened, and what was ordered.
+
+    Event logs with equal text count once. Views go by the day of the log, sales by that of the order.
+    """
+    body = F.col("body")
+    entries = F.when(J.is_array(body, "$.displays"), F.try_variant_get(body, "$.displays", "array<variant>"))
+    shown = F.transform(F.filter(entries, lambda x: J.string_value(x, "$.item_type") == "sku_id"), lambda x: J.integer(x, "$.item"))
+    opened = F.when((F.col("page") == "good_detail") & (J.string_value(body, "$.page.item_type") == "sku_id"), J.integer(body, "$.page.item"))
+    logs = L.valid_logs(decoded).where(F.col("kind") == L.EVENT).select("dt", F.unhex(F.sha2("payload", 256)).alias("text"), shown.alias("shown"), opened.alias("opened"))
+    logs = logs.where("size(shown) > 0 or opened is not null").distinct()
+    views = logs.select("dt", F.explode("shown").alias("sku_id"), F.lit(1).alias("shown"), F.lit(0).alias("opened"))
+    views = views.union(logs.select("dt", F.col("opened").alias("sku_id"), F.lit(0), F.lit(1))).where("sku_id is not null")
+
+    sold = wide.groupBy("dt", "sku_id", "order_id").agg(F.sum("sku_num").alias("units"), F.sum("final_detail_amount").alias("paid"))
+    sold = sold.select("dt", "sku_id", F.lit(1).alias("orders"), "units", "paid")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("shown", "opened", "orders", "units")]
+    paid = F.coalesce(F.sum("paid"), F.lit(0)).cast(AMOUNT).alias("paid")
+    return views.unionByName(sold, allowMissingColumns=True).groupBy("dt", "sku_id").agg(*sums, paid)

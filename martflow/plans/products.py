@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators import products as P
-from martflow.plans import warehouse as W
+from martflow.plans import logs, warehouse as W
 from martflow.sources import tables
 
 
@@ -17,3 +17,8 @@ def sku_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
 def sku_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every price a SKU has had, with the time it applied and the units sold meanwhile."""
     return P.price_history(W.decoded_feed(spark, base_dir, tables.CATALOGUE_FEED), W.order_lines(spark, base_dir))
+
+
+def sku_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and SKU, how often it was shown, opened and bought."""
+    return P.daily_funnel(logs.decoded_logs(spark, base_dir), W.wide_table(spark, base_dir))

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions import timeparts as T
 from martflow.operators import cdc, dimensions as D, orders as O
 from martflow.plans import settings as S
 from martflow.sources import storage, tables
@@ -153,6 +154,12 @@ def order_header_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _headers(routed_changes(spark, base_dir)).select(*O.HEADER_FACT_COLUMNS)
 
 
+def flagged_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest state per order with its day and first-order flag, without province and user attributes."""
+    states = _header_states(routed_changes(spark, base_dir))
+    return O.flag_first_orders(states, O.first_orders(states)).withColumn("create_date", T.date_of_timestamp(F.col("create_time")))
+
+
 def order_documents_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-day order documents: the enriched header of each order as one JSON document."""
     return O.order_documents(order_header_facts(spark, base_dir))

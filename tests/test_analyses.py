@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import json
-import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
-from decimal import Decimal
 
-import pyarrow.parquet as pq
+import plain
 import pytest
 
 from martflow.operators import products as P
@@ -24,55 +22,11 @@ def folder(request, data_root) -> str:
     return f"{data_root}/{request.param}"
 
 
-def _messages(folder: str, name: str):
-    """(position, parsed object or None, text) of each message, in order of position."""
-    found = {(r["msg_partition"], r["msg_offset"]): r["payload"] for r in pq.read_table(f"{folder}/{name}.parquet").to_pylist()}
-    for position, text in sorted(found.items()):
-        try:
-            value = json.loads(text, parse_float=Decimal)
-        except ValueError:
-            value = None
-        yield position, value if isinstance(value, dict) else None, text
-
-
-def _whole(x) -> int | None:
-    return int(x) if not isinstance(x, (bool, Decimal)) and re.fullmatch(r"-?[0-9]+", str(x)) else None
-
-
-def _money(x) -> Decimal | None:
-    return None if x is None else Decimal(str(x)).quantize(Decimal("0.01"))
-
-
-def _time(text) -> datetime | None:
-    return datetime.strptime(text, "%Y-%m-%d %H:%M:%S") if text else None
-
-
-def _changes(folder: str, table: str, canal_types: set[str]):
-    """(position, row) of the trading feeds' changes to one table, in order."""
-    for position, m, _ in _messages(folder, tables.TRADE_FEED):
-        if m and m.get("table") == table and isinstance(m.get("data"), dict) and m["data"] and m.get("type") != "delete":
-            yield (*position, 0), m["data"]
-    for position, m, _ in _messages(folder, tables.CANAL_FEED):
-        if m and m.get("table") == table and m.get("type") in canal_types and isinstance(m.get("data"), list):
-            for k, row in enumerate(m["data"]):
-                yield (*position, k), row
-
-
-def _lines(folder: str) -> dict[int, dict]:
-    found = {}
-    for position, row in _changes(folder, "order_detail", {"INSERT"}):
-        ids = [_whole(row.get(c)) for c in ("id", "order_id", "sku_id")]
-        price, num = _money(row.get("order_price")), _whole(row.get("sku_num"))
-        if None not in ids and row.get("create_time") and (price is None or price >= 0) and (num is None or num >= 0):
-            found[ids[0]] = max(found.get(ids[0], ((-1,),)), (position, ids[1], ids[2], num, _time(row["create_time"])))
-    return found
-
-
 def test_sessions(spark, folder):
     lines = defaultdict(set)
-    for _, m, text in _messages(folder, tables.APP_LOGS):
+    for _, m, text in plain.messages(folder, tables.APP_LOGS):
         mid = (m.get("common") or {}).get("mid") if m else None
-        if isinstance(mid, str) and mid and (ts := _whole(m.get("ts"))) is not None:
+        if isinstance(mid, str) and mid and (ts := plain.whole(m.get("ts"))) is not None:
             page = m["page"].get("page_id") if isinstance(m.get("page"), dict) and not isinstance(m.get("start"), dict) else None
             lines[mid].add((ts, text, isinstance(m.get("start"), dict), page if isinstance(page, str) else None))
     want = set()
@@ -105,16 +59,16 @@ def test_session_bounds(spark):
 
 def test_order_lifecycle(spark, folder):
     orders = defaultdict(list)
-    for position, row in _changes(folder, "order_info", {"INSERT", "UPDATE"}):
-        if None not in (_whole(row.get("id")), _whole(row.get("user_id")), row.get("create_time")):
-            orders[_whole(row["id"])].append((position, row))
+    for position, row in plain.changes(folder, "order_info", {"INSERT", "UPDATE"}):
+        if None not in (plain.whole(row.get("id")), plain.whole(row.get("user_id")), row.get("create_time")):
+            orders[plain.whole(row["id"])].append((position, row))
     want = set()
     for number, changes in orders.items():
         last = max(changes, key=lambda c: c[0])[1]
-        paid, cancelled, done = (min((_time(r["operate_time"]) for _, r in changes if str(r["order_status"]) == s and r.get("operate_time")), default=None) for s in ("1002", "1003", "1004"))
-        created, expires = _time(last["create_time"]), _time(last.get("expire_time"))
+        paid, cancelled, done = (min((plain.time(r["operate_time"]) for _, r in changes if str(r["order_status"]) == s and r.get("operate_time")), default=None) for s in ("1002", "1003", "1004"))
+        created, expires = plain.time(last["create_time"]), plain.time(last.get("expire_time"))
         overdue = str(last["order_status"]) == "1001" and expires is not None and expires < datetime(2025, 12, 1)
-        want.add((number, _whole(last["user_id"]), created, str(last["order_status"]), paid, cancelled, done, paid and int((paid - created).total_seconds()), overdue))
+        want.add((number, plain.whole(last["user_id"]), created, str(last["order_status"]), paid, cancelled, done, paid and int((paid - created).total_seconds()), overdue))
     found = warehouse.order_lifecycle(spark, folder).collect()
     assert len(found) == len(want) and {tuple(r) for r in found} == want
     assert any(r[4] for r in want) and any(r[-1] for r in want)
@@ -131,7 +85,7 @@ def _together(baskets: list[set[int]]) -> set:
 
 def test_bought_together(spark, folder):
     baskets = defaultdict(set)
-    for _, order, sku, *_ in _lines(folder).values():
+    for _, order, sku, *_ in plain.lines(folder).values():
         baskets[order].add(sku)
     found = products.sku_bought_together(spark, folder).collect()
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == _together(list(baskets.values()))
@@ -146,13 +100,13 @@ def test_pairs_of_a_huge_order(spark, monkeypatch):
 
 def test_price_history(spark, folder):
     prices, current = defaultdict(list), {}
-    for _, m, _ in _messages(folder, tables.CATALOGUE_FEED):
-        if not m or m.get("table") != "sku_info" or not isinstance(m.get("data"), dict) or not m["data"] or _whole(m.get("ts")) is None:
+    for _, m, _ in plain.messages(folder, tables.CATALOGUE_FEED):
+        if not m or m.get("table") != "sku_info" or not isinstance(m.get("data"), dict) or not m["data"] or plain.whole(m.get("ts")) is None:
             continue
-        sku, at = _whole(m["data"].get("id")), datetime.fromtimestamp(_whole(m["ts"]), UTC).replace(tzinfo=None)
+        sku, at = plain.whole(m["data"].get("id")), datetime.fromtimestamp(plain.whole(m["ts"]), UTC).replace(tzinfo=None)
         if sku is None:
             continue
-        price = _money(m["data"].get("price"))
+        price = plain.money(m["data"].get("price"))
         if sku in current and (m.get("type") == "delete" or current[sku] != price):
             prices[sku][-1][2] = at
             del current[sku]
@@ -160,7 +114,7 @@ def test_price_history(spark, folder):
             prices[sku].append([price, at, None])
             current[sku] = price
     sold = defaultdict(list)
-    for _, _, sku, num, at in _lines(folder).values():
+    for _, _, sku, num, at in plain.lines(folder).values():
         sold[sku].append((at, num or 0))
     want = {
         (sku, k, price, start, end, sum(n for at, n in sold[sku] if start <= at and (end is None or at < end)))
