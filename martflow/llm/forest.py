@@ -134,6 +134,9 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS, id_
     some = sample.column("v").combine_chunks().flatten().to_numpy().reshape(-1, size)
     # A few far longer vectors must not make all others look alike.
     forest = Forest(some, float(np.quantile(np.linalg.norm(some, axis=1), 0.99)) if len(some) else 1.0, top)
+    # Single precision is exact where the table has it, and halves what is shuffled.
+    kind = "float" if dict(vectors.dtypes)[vector_col] == "array<float>" else "double"
+    vector = pa.list_(pa.float32() if kind == "float" else pa.float64())
     trees, enough = np.arange(TREES)[:, None], 0.75 * TREES * count / 2**top
 
     held = _counted(items, size, lambda v: ((trees << forest.bits) + forest.strings(v, False)).ravel(), TREES << forest.bits)
@@ -169,13 +172,13 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS, id_
                         numbers = [np.full(len(at), tree), to, block, turn, own[at], level[at] if ask else np.full(len(at), -1)]
                         kept_rows = rows.take(pa.array(at))
                         yield pa.RecordBatch.from_arrays(
-                            [*(pa.array(x.astype(np.int32)) for x in numbers), kept_rows.column("key"), kept_rows.column("v")],
+                            [*(pa.array(x.astype(np.int32)) for x in numbers), kept_rows.column("key"), kept_rows.column("v").cast(vector)],
                             ["tree", "group", "block", "turn", "string", "level", "key", "v"],
                         )
 
     def compared(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        keys, values = table.column("key").to_numpy(), table.column("v").combine_chunks().flatten().to_numpy().reshape(-1, size)
+        keys, values = table.column("key").to_numpy(), table.column("v").combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, size)
         strings, level = table.column("string").to_numpy().astype(np.int64), table.column("level").to_numpy()
         asking, others = np.flatnonzero(level >= 0), np.flatnonzero(level < 0)
         others = others[np.argsort(strings[others], kind="stable")]
@@ -197,7 +200,7 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS, id_
                 found.append(pa.table({"asker": keys[asker], "key": keys[best], "score": exact}))
         return pa.concat_tables(found)
 
-    placed = items.mapInArrow(spread, "tree int, group int, block int, turn int, string int, level int, key long, v array<double>")
+    placed = items.mapInArrow(spread, f"tree int, group int, block int, turn int, string int, level int, key long, v array<{kind}>")
     near = placed.groupBy("tree", "group", "block", "turn").applyInArrow(compared, "asker long, key long, score double")
     order = [F.desc("score"), F.col("id")]
     ranked = near.distinct().join(kept.select("key", "id"), "key")
