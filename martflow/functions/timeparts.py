@@ -32,6 +32,11 @@ def date_of_timestamp(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(SEC_PER_DAY)).cast("int"))
 
 
+def day_from(ts: Column, start: str) -> Column:
+    """Whole UTC days from the start of the date ``start`` to a timestamp, negative before it."""
+    return F.datediff(date_of_timestamp(ts), F.lit(start).cast("date"))
+
+
 def hour_of_timestamp(ts: Column) -> Column:
     """Two-digit UTC hour of a timestamp."""
     secs = F.unix_seconds(ts)

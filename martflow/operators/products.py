@@ -1,4 +1,4 @@
-"""What is bought together, the prices a SKU has had, and how often it is seen and bought."""
+"""What is bought together, the prices a SKU has had, how often it is seen and bought, and how much will be needed."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions import json as J
+from martflow.functions import timeparts as T
 from martflow.operators import logs as L
 from martflow.operators.metrics import AMOUNT
 
@@ -83,3 +84,21 @@ def daily_funnel(decoded: DataFrame, wide: DataFrame) -> DataFrame:
     sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("shown", "opened", "orders", "units")]
     paid = F.coalesce(F.sum("paid"), F.lit(0)).cast(AMOUNT).alias("paid")
     return views.unionByName(sold, allowMissingColumns=True).groupBy("dt", "sku_id").agg(*sums, paid)
+
+
+def demand_forecast(known: DataFrame, lines: DataFrame, start: str, history_days: int = 56) -> DataFrame:
+    """Units of each SKU expected in the seven days from ``start`` (a UTC date), beside those that were sold.
+
+    The forecast rests on ``known``, the lines as they were known at that time. Most SKUs sell so rarely that a past
+    week says little about the next. So each SKU's units of the last weeks are drawn towards the average of all SKUs,
+    the more so the less SKUs differ beyond chance: by the share of their variance that independent sales would have.
+    """
+    day = T.day_from(F.col("create_time"), start)
+    sold = known.withColumn("day", day).where(F.col("day").between(-history_days, -1)).groupBy("sku_id").agg(F.coalesce(F.sum("sku_num"), F.lit(0)).alias("units"), F.min("day").alias("first"))
+    mean, variance, first = sold.agg(F.avg("units"), F.variance("units"), F.min("first")).first()
+    own = max(0.0, 1 - mean / variance) if variance else 0.0
+    expected = (F.lit((1 - own) * (mean or 0.0)) + own * F.coalesce("units", F.lit(0))) * 7 / -(first or -1)
+
+    later = F.coalesce(F.sum(F.when(F.col("day") >= 0, F.col("sku_num"))), F.lit(0)).alias("actual_units")
+    found = lines.withColumn("day", day).where("day < 7").groupBy("sku_id").agg(F.min("day").alias("since"), later).where("since < 0")
+    return found.join(sold.select("sku_id", "units"), "sku_id", "left").select("sku_id", expected.alias("forecast_units"), "actual_units")

@@ -6,6 +6,9 @@ REPORT_SPAN = ("2025-11-01", "2025-11-30")
 # Date at which user ages are evaluated when the user dimension is built.
 AGE_AS_OF = "2025-12-01"
 
+# First day of the week that the demand forecast is for.
+FORECAST_START = "2025-11-24"
+
 # Sale-detail page defaults: day, product keyword and page window.
 SALE_DETAIL_DATE = "2025-11-15"
 SALE_DETAIL_KEYWORD = "手机 Phone"

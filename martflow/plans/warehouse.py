@@ -170,9 +170,12 @@ def order_line_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lines(routed_changes(spark, base_dir))
 
 
-def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest valid state per order line, without its SKU's attributes."""
-    return O.line_states(O.line_rows(_trade(routed_changes(spark, base_dir))))
+def order_lines(spark: SparkSession, base_dir: str, before: str | None = None) -> DataFrame:
+    """Latest valid state per order line, without its SKU's attributes; as known at the start of the UTC date ``before``."""
+    changes = _trade(routed_changes(spark, base_dir))
+    if before:
+        changes = changes.where(T.day_from(F.col("received_at"), before) < 0)
+    return O.line_states(O.line_rows(changes))
 
 
 def order_lifecycle(spark: SparkSession, base_dir: str, as_of: str = S.AGE_AS_OF) -> DataFrame:

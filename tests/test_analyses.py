@@ -135,3 +135,31 @@ def test_prices_end_and_come_back(spark):
     lines = spark.createDataFrame([(7, 1, start + timedelta(seconds=s)) for s in range(12)], "sku_id long, sku_num long, create_time timestamp")
     found = P.price_history(decode_envelopes(spark.createDataFrame(rows, tables.MESSAGE_SCHEMA), "catalogue"), lines).orderBy("version").collect()
     assert [(r.price, r.valid_from.second, r.valid_to and r.valid_to.second, r.units) for r in found] == [(1, 0, 2, 2), (2, 2, 4, 2), (2, 6, 7, 1), (None, 7, None, 5)]
+
+
+def test_demand_forecast(spark, sf01):
+    found = products.sku_demand_forecast(spark, sf01).collect()
+    start, lines = datetime(2025, 11, 24), plain.lines(sf01).values()
+    weeks = {k: Counter() for k in (-1, 0)}
+    for _, _, sku, num, at in lines:
+        if (week := (at - start).days // 7) in weeks:
+            weeks[week][sku] += num or 0
+    assert {r.sku_id: r.actual_units for r in found} == {sku: weeks[0][sku] for _, _, sku, _, at in lines if at < start}
+    error = sum(abs(r.forecast_units - r.actual_units) for r in found)
+    assert all(r.forecast_units >= 0 for r in found)
+    assert error <= 0.95 * sum(abs(weeks[-1][r.sku_id] - r.actual_units) for r in found)
+
+
+def test_forecast_rests_on_what_was_known(spark):
+    start = datetime(2025, 11, 24)
+    sold = [(1, 8, -20), (1, 8, -10), (1, 9, -3), (2, 1, -20), (2, None, -5), (3, 2, -1), (4, 7, 1)]  # made-up sales: SKU, units, day
+    lines = spark.createDataFrame([(sku, num, start + timedelta(days=d)) for sku, num, d in sold], "sku_id long, sku_num long, create_time timestamp")
+
+    def forecast(known) -> dict:
+        return {r.sku_id: (round(r.forecast_units, 6), r.actual_units) for r in P.demand_forecast(known, lines, "2025-11-24").collect()}
+
+    mean, variance = 28 / 3, ((25 - 28 / 3) ** 2 + (1 - 28 / 3) ** 2 + (2 - 28 / 3) ** 2) / 2
+    own = 1 - mean / variance
+    assert forecast(lines) == {sku: (round((mean + own * (n - mean)) * 7 / 20, 6), 0) for sku, n in ((1, 25), (2, 1), (3, 2))}
+    assert forecast(lines.where("sku_id = 3")) == {1: (14, 0), 2: (14, 0), 3: (14, 0)}
+    assert forecast(lines.where("false")) == {1: (0, 0), 2: (0, 0), 3: (0, 0)}
