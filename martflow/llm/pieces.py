@@ -40,7 +40,7 @@ class Lattice:
         self.ids = {self.library.id_to_piece(i): i for i in range(self.library.get_piece_size()) if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i))}
         self.scores = {p: self.library.get_score(i) for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
-        self.apart = lru_cache(1 << 20)(self._apart)
+        self.apart = lru_cache(1 << 17)(self._apart)
 
     def _apart(self, a: str, b: str) -> bool:
         parts = list(a + b)
