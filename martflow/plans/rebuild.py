@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions import timeparts as T
-from martflow.operators import cdc, metrics as M
+from martflow.operators import cdc, logs as L, metrics as M
 from martflow.plans import logs, sales, settings as S, warehouse as W
 from martflow.sources import storage
 from martflow.streaming.outputs import Outputs, Table
@@ -22,8 +22,8 @@ _REBUILDS = {"rebuilds": Table("number long, version string")}
 
 # Each table's job and, where it is stored by day, the date or time that gives the day.
 TABLES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str | None]] = {
-    "app_log_archive": (logs.app_log_archive, "dt"),
-    "daily_active_devices": (logs.daily_active_devices, "dt"),
+    "app_log_archive": (lambda spark, base_dir: L.archive_rows(logs.stored_logs(spark, base_dir)), "dt"),
+    "daily_active_devices": (lambda spark, base_dir: L.daily_devices(logs.stored_logs(spark, base_dir)), "dt"),
     "province_dimension": (W.province_dimension, None),
     "user_dimension": (W.user_dimension, None),
     "trademark_dimension": (W.trademark_dimension, None),
@@ -36,7 +36,7 @@ TABLES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str | None]] =
     "order_wide_facts": (W.order_wide_facts, "dt"),
 }
 REJECTS = {
-    "log_rejects": logs.log_rejects,
+    "log_rejects": lambda spark, base_dir: L.reject_rows(logs.stored_logs(spark, base_dir)),
     "change_rejects": W.change_rejects,
     "user_rejects": W.user_rejects,
     "order_header_rejects": W.order_header_rejects,
@@ -49,7 +49,8 @@ def rebuild(spark: SparkSession, base_dir: str, folder: str, span: tuple[str, st
     """Write all tables, the routed changes (``ods/topic=ods_<table>``), what was rejected and the daily summary."""
     version = uuid.uuid4().hex
     root = f"{folder}/{version}"
-    cdc.write_ods(cdc.ods_rows(W.routed_changes(spark, base_dir), with_pos=True).hint("rebalance", "topic"), f"{root}/ods")
+    topics = cdc.topic_rows(W.routed_changes(spark, base_dir), ["source", "msg_partition", "msg_offset", "pos"])
+    cdc.write_ods(topics, f"{root}/ods")  # they are read from a folder per table, so few files arise without a shuffle
     for name, (job, day) in TABLES.items():
         rows = job(spark, base_dir)
         if day is None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators import metrics as M
 from martflow.plans import rebuild as R
-from martflow.plans import sales
+from martflow.plans import logs, sales, warehouse
 
 
 def test_rebuild_holds_whole_tables_and_replaces_them_at_once(spark, odd_dir, tmp_path, monkeypatch):
@@ -41,3 +41,10 @@ def test_rebuild_holds_whole_tables_and_replaces_them_at_once(spark, odd_dir, tm
     R.rebuild(spark, odd_dir, folder)
     assert {tuple(r) for r in R.parts(spark, folder).collect()} == first
     assert R.stored(spark, folder, "app_log_archive").select(F.input_file_name()).first()[0] != newest
+
+
+def test_each_payload_is_parsed_once(spark, sf001, capsys):
+    for job in (logs.log_rejects, logs.daily_active_devices, warehouse.maxwell_ods_router):
+        job(spark, sf001).explain(True)
+        plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        assert plan.count("parseJson") == (2 if job is warehouse.maxwell_ods_router else 1)  # the router reads two feeds
