@@ -6,30 +6,23 @@
 * ``join_orders``: the wide order-line table with the payment split, and paid amounts per hour.
 * ``allocate_payments``: the payment split alone, for pairs that another job has joined.
 
-All but the last keep what they must remember as tables on disk, see ``streaming.outputs``. Nothing expires there,
-so an order joins its lines however late either comes. Rows lie by day, and a micro-batch reads
+They keep what they must remember as tables on disk, see ``streaming.outputs``. Nothing expires there but the running
+sums of the last, so an order joins its lines however late either comes. Rows lie by day, and a micro-batch reads
 only the days that its own rows fall on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martflow.functions import json as J
 from martflow.functions import timeparts as T
 from martflow.operators import cdc, dimensions as D, metrics as M, orders as O
-from martflow.streaming import sinks
 from martflow.streaming.outputs import Batch, Outputs, Table, one_each
 
 POSITION = "msg_partition int, msg_offset long, pos int"
 ARRIVAL = f"received_at timestamp, {POSITION}"
-STATE_LIFETIME_MS = 10 * 60 * 1000
 
 
 def routed_changes(maxwell: list[DataFrame], canal: list[DataFrame]) -> DataFrame:
@@ -283,76 +276,43 @@ def wide_rows(kept: Outputs) -> DataFrame:
 
 # ---- payment split --------------------------------------------------------------------
 
-_ORDER_STATE = "value_cents long, share_cents long, lines array<long>"
-
-
-def _cents(x) -> int | None:
-    return None if x is None or pd.isna(x) else int(Decimal(x) * 100)
-
+# Header-line pairs before the split.
+JOINED_SCHEMA = WIDE_SCHEMA.replace("final_detail_amount decimal(16,2), ", "")
+REMEMBERED_SECONDS = 10 * 60
 
-def _split_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Shares of one order's new rows, continuing the running sums kept in ``state``.
 
-    A row whose value completes the list total takes the paid total minus the
-    shares already given; any other row takes ``F·a/O`` rounded to the cent,
-    halves up, as ``floor((2·F·a + O) / (2·O))``.  The state also lists the
-    order's lines already split, so a replayed pair is not written twice.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    value_sum, share_sum, seen = state.get if state.exists else (0, 0, [])
-    seen = [int(x) for x in seen]
-    state.update((value_sum, share_sum, seen))
-    state.setTimeoutDuration(STATE_LIFETIME_MS)
-    batch = pd.concat(list(frames)).sort_values("order_detail_id").drop_duplicates(subset="order_detail_id")
-    batch = batch[~batch["order_detail_id"].isin(seen)]
-    if batch.empty:
-        return
-    shares = []
-    for price, num, list_total, paid_total in zip(
-        batch["sku_price"], batch["sku_num"], batch["original_total_amount"], batch["final_total_amount"]
-    ):
-        o_c, f_c, p_c = _cents(list_total), _cents(paid_total), _cents(price)
-        a_c = None if p_c is None or num is None or pd.isna(num) else p_c * int(num)
-        if a_c is not None:
-            value_sum += a_c
-        share = None
-        if o_c not in (None, 0) and f_c is not None:
-            if a_c is not None and value_sum == o_c:
-                share = f_c - share_sum
-            elif a_c is not None:
-                share = (2 * f_c * a_c + o_c) // (2 * o_c)
-        if share is not None:
-            share_sum += share
-        shares.append(None if share is None else (Decimal(share) / 100).quantize(Decimal("0.01")))
-    batch["final_detail_amount"] = shares
-    state.update((value_sum, share_sum, seen + [int(x) for x in batch["order_detail_id"]]))
-    yield batch[O.WIDE_COLUMNS]
+def _remembered(sums: DataFrame) -> DataFrame:
+    return sums.where(F.unix_seconds("seen_at") > F.unix_seconds(F.current_timestamp()) - REMEMBERED_SECONDS)
 
 
-# Header-line pairs before the split.
-JOINED_SCHEMA = WIDE_SCHEMA.replace("final_detail_amount decimal(16,2), ", "")
+_SPLIT = {
+    "wide": Table(WIDE_SCHEMA),
+    "sums": Table(
+        f"order_id long, seen_at timestamp, value_before {O.CENTS}, share_before {O.CENTS}, lines array<long>",
+        lambda sums: one_each(F.max, "order_id")(_remembered(sums)),
+    ),
+}
 
 
-def allocate_payments(joined: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def allocate_payments(joined: DataFrame, folder: str, checkpoint: str) -> DataFrame:
     """Append the joined rows with ``final_detail_amount``.
 
-    An order's running sums are forgotten ten minutes after its last row came in, by the
-    clock: rows whose order is older than others already seen are neither late nor dropped.
+    An order's running sums, and which of its lines are split already, are forgotten ten minutes after its last row
+    came in, by the clock: rows whose order is older than others already seen are neither late nor dropped.
     """
-    rows = joined
-    if "final_detail_amount" not in rows.columns:
-        rows = rows.withColumn("final_detail_amount", F.lit(None).cast(O.MONEY))
-    wide = rows.select(*O.WIDE_COLUMNS).groupBy("order_id").applyInPandasWithState(
-        _split_order, WIDE_SCHEMA, _ORDER_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
-    )
-    # Empty micro-batches that only look for expired sums would never end; the next rows drop those too.
-    conf, name = joined.sparkSession.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = conf.get(name)
-    conf.set(name, "false")
-    try:
-        sinks.run_until_consumed(wide.writeStream.format("parquet").option("path", out_dir), checkpoint)
-    finally:
-        conf.set(name, before)
-    return joined.sparkSession.read.parquet(out_dir)
+
+    def step(rows: DataFrame, batch: Batch) -> None:
+        before = _remembered(batch.known("sums"))
+        # Dealt out by order once, for all that follows.
+        fresh = rows.repartition("order_id").dropDuplicates(["order_id", "order_detail_id"]).join(before.select("order_id", "lines"), "order_id", "left")
+        fresh = fresh.where(~F.coalesce(F.array_contains("lines", F.col("order_detail_id")), F.lit(False)))
+        split = O.allocate_payment(fresh.withColumn("final_detail_amount", F.lit(None).cast(O.MONEY)), before.drop("seen_at", "lines"))
+        written = batch.add("wide", split)
+        lines = written.groupBy("order_id").agg(F.collect_list("order_detail_id").alias("lines"))
+        sums = O.allocated(written).join(lines, "order_id").unionByName(before.drop("seen_at").join(rows.select("order_id"), "order_id", "left_semi"))
+        totals = [F.sum(c).cast(O.CENTS).alias(c) for c in ("value_before", "share_before")]
+        batch.add("sums", sums.groupBy("order_id").agg(*totals, F.flatten(F.collect_list("lines")).alias("lines")).withColumn("seen_at", F.current_timestamp()))
+
+    kept = Outputs(joined.sparkSession, folder, _SPLIT)
+    kept.follow(joined, step, checkpoint)
+    return kept.read("wide")

@@ -191,3 +191,22 @@ def test_payment_split_over_micro_batches_keeps_late_rows(spark, tmp_path):
     assert sorted(r.order_detail_id for r in out) == [1, 2, 3, 4]
     assert sum(r.final_detail_amount for r in out if r.order_id == 1) == Decimal("9.00")
     assert [r.final_detail_amount for r in out if r.order_id == 2] == [Decimal("4.00")]
+
+
+def test_payment_split_forgets_sums_of_quiet_orders(spark, tmp_path, monkeypatch):
+    # made-up order of 10.00, of which 9.00 are paid: two lines, one micro-batch each
+    schema = spark.createDataFrame([], live.JOINED_SCHEMA).schema
+    for line in (1, 2):
+        known = {
+            "order_detail_id": line, "order_id": 1, "create_time": NOON, "sku_price": Decimal("5.00"),
+            "sku_num": 1, "original_total_amount": Decimal("10.00"), "final_total_amount": Decimal("8.99"),
+        }
+        spark.createDataFrame([tuple(known.get(f.name) for f in schema)], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+
+    def shares(name: str) -> list:
+        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(str(tmp_path / "in"))
+        return sorted(r.final_detail_amount for r in live.allocate_payments(rows, str(tmp_path / name), str(tmp_path / f"{name}-checkpoint")).collect())
+
+    assert shares("remembered") == [Decimal("4.49"), Decimal("4.50")]
+    monkeypatch.setattr(live, "REMEMBERED_SECONDS", 0)
+    assert shares("forgotten") == [Decimal("4.50"), Decimal("4.50")]
