@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.words import slices
+from martflow.sources.storage import stored
 
 GIANT = 100_000
 CHUNK = 20_000
@@ -137,6 +138,7 @@ def _giants(texts: DataFrame, model: bytes, chunk: int, kind: str) -> DataFrame:
                 [batch.column("id"), batch.column("part"), pa.array([m.ravel().tolist() for m in found], pa.list_(pa.float64())), pa.array([m.shape[1] for m in found], pa.int32())],
                 ["id", "part", "weights", "exits"],
             )
+        lattice(model).apart.cache_clear()
 
     def choose(table: pa.Table) -> pa.Table:
         """The piece across each cut of one text, from its chunks' small matrices."""
@@ -156,9 +158,10 @@ def _giants(texts: DataFrame, model: bytes, chunk: int, kind: str) -> DataFrame:
             rows = batch.select(["before", "inner", "after", "entry", "leave"]).to_pylist()
             ids = [lattice(model).traced(**r) for r in rows]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("part"), pa.array(ids, pa.list_(pa.int32()))], ["id", "part", "ids"])
+        lattice(model).apart.cache_clear()
 
     cuts = parts.mapInArrow(weigh, f"id {kind}, part long, weights array<double>, exits int").groupBy("id").applyInArrow(choose, f"id {kind}, part long, entry int, leave int")
-    traced = parts.join(cuts, ["id", "part"]).mapInArrow(trace, f"id {kind}, part long, ids array<int>")
+    traced = parts.join(stored(cuts), ["id", "part"]).mapInArrow(trace, f"id {kind}, part long, ids array<int>")
     return traced.groupBy("id").agg(F.flatten(F.sort_array(F.collect_list(F.struct("part", "ids"))).ids).alias("ids"))
 
 
@@ -200,8 +203,12 @@ def decoded(tokens: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:
 
 
 def with_checksum(docs: DataFrame, model: bytes) -> DataFrame:
-    """doc_id, ids, their number, and a checksum of the text that they decode to."""
-    found = decoded(encoded(docs, model), model)
+    """doc_id, ids, their number, and a checksum of the text that they decode to.
+
+    The ids are stored before they are decoded, so that a task needs one Python worker at a time
+    and not two side by side, each with its own tokenizer.
+    """
+    found = decoded(stored(encoded(docs, model)), model)
     return found.select("doc_id", "ids", F.size("ids").alias("n_ids"), F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
 
 
